@@ -1,0 +1,96 @@
+"""The build pipeline as composable DataFrame plans.
+
+``Inputs`` holds the raw tables of one data folder; ``Pipeline`` derives the
+fact, the model and everything scored from it for one ``BuildConfig``. Each
+stage is a lazy DataFrame; nothing runs until a result is written or collected.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dealcast.config import BuildConfig
+from dealcast.operators import backtest as bt
+from dealcast.operators import fact as fact_ops
+from dealcast.operators import monthly as monthly_ops
+from dealcast.operators import scoring
+from dealcast.operators import segments as seg
+from dealcast.operators import summary as summary_ops
+from dealcast.sources import inputs as src
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """Raw input tables read with their declared schemas."""
+
+    extracts: DataFrame
+    dims: DataFrame
+    batches: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, root: str) -> Inputs:
+        return cls(
+            src.extracts(spark, root),
+            src.dim_members(spark, root).cache(),
+            src.load_batches(spark, root),
+        )
+
+
+@dataclass
+class Pipeline:
+    """Every stage of one build over ``inputs`` with ``cfg``; stages are built once."""
+
+    inputs: Inputs
+    cfg: BuildConfig = field(default_factory=BuildConfig)
+
+    @property
+    def dims(self) -> DataFrame:
+        return self.inputs.dims
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return fact_ops.build_fact(
+            self.inputs.extracts, self.dims, self.cfg.through_batch, self.cfg.lenient_names
+        )
+
+    @cached_property
+    def training(self) -> DataFrame:
+        return seg.training_set(self.fact, self.cfg.windows)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return seg.scoring_candidates(self.fact, self.cfg.windows)
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        return seg.fit_segments(self.training, self.dims, scoring.model_outcomes(self.cfg))
+
+    @cached_property
+    def matched(self) -> DataFrame:
+        return scoring.matched_candidates(self.fact, self.segments, self.dims, self.cfg)
+
+    @cached_property
+    def jobs(self) -> DataFrame:
+        return scoring.job_estimates(self.matched, self.cfg)
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return monthly_ops.monthly_forecast(self.jobs)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return summary_ops.training_summary(self.segments, self.dims)
+
+    @cached_property
+    def backtest_rows(self) -> DataFrame:
+        return bt.backtest_rows(self.fact, self.segments, self.dims, self.cfg)
+
+    @cached_property
+    def test_results(self) -> DataFrame:
+        return bt.backtest(self.fact, self.segments, self.dims, self.cfg)
+
+    def with_config(self, **changes) -> Pipeline:
+        return Pipeline(self.inputs, self.cfg.with_(**changes))
