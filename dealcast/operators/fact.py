@@ -197,3 +197,47 @@ def status_transitions(extracts: DataFrame, dims: DataFrame) -> DataFrame:
         "ToStatus",
         F.col("Deals").cast("bigint"),
     )
+
+
+# DuckDB statement of the fact at the default parameters, over tables
+# registered under their input names; an independent check of the plan above.
+FACT_CTES = """
+staged AS (SELECT DISTINCT * FROM opp_staging),
+accepted AS (
+  SELECT LoadBatch FROM staged GROUP BY LoadBatch
+  HAVING count(*) = count(DISTINCT OpportunityID)
+),
+latest AS (
+  SELECT * FROM staged WHERE LoadBatch IN (SELECT LoadBatch FROM accepted)
+  QUALIFY row_number() OVER (PARTITION BY OpportunityID ORDER BY LoadBatch DESC) = 1
+),
+unknown_key AS (
+  SELECT Dimension, MemberKey FROM dim_members WHERE MemberName = 'Unknown'
+),
+fact AS (
+  SELECT l.OpportunityID,
+    coalesce((SELECT min(MemberKey) FROM dim_members m WHERE m.Dimension = 'ServiceLine' AND m.MemberName = l.ServiceLine),
+             (SELECT MemberKey FROM unknown_key WHERE Dimension = 'ServiceLine')) AS ServiceLineKey,
+    coalesce((SELECT min(MemberKey) FROM dim_members m WHERE m.Dimension = 'ClientType' AND m.MemberName = l.ClientType),
+             (SELECT MemberKey FROM unknown_key WHERE Dimension = 'ClientType')) AS ClientTypeKey,
+    coalesce((SELECT min(MemberKey) FROM dim_members m WHERE m.Dimension = 'Industry' AND m.MemberName = l.Industry),
+             (SELECT MemberKey FROM unknown_key WHERE Dimension = 'Industry')) AS IndustryKey,
+    coalesce((SELECT min(MemberKey) FROM dim_members m WHERE m.Dimension = 'NewVsExisting' AND m.MemberName = l.NewVsExisting),
+             (SELECT MemberKey FROM unknown_key WHERE Dimension = 'NewVsExisting')) AS NewVsExistingKey,
+    coalesce((SELECT min(MemberKey) FROM dim_members m WHERE m.Dimension = 'LeadSource' AND m.MemberName = l.LeadSource),
+             (SELECT MemberKey FROM unknown_key WHERE Dimension = 'LeadSource')) AS LeadSourceKey,
+    CAST(CASE WHEN StartDate IS NOT NULL THEN 4 WHEN SoldDate IS NOT NULL THEN 3
+              WHEN ClosedLostDate IS NOT NULL THEN 2 ELSE 1 END AS BIGINT) AS StatusKey,
+    CreatedDate, SoldDate, ClosedLostDate, StartDate, Pct50CompleteDate, Pct100CompleteDate,
+    coalesce(SoldDate, ClosedLostDate) AS ResolutionDate,
+    NetFees, MarginPct,
+    CAST(round(NetFees * MarginPct, 2) AS DECIMAL(18,2)) AS MarginDollars,
+    CAST(date_diff('day', SoldDate, StartDate) AS INTEGER) AS DaysSellToStart,
+    CAST(date_diff('day', StartDate, Pct50CompleteDate) AS INTEGER) AS DaysStartTo50Pct,
+    CAST(date_diff('day', StartDate, Pct100CompleteDate) AS INTEGER) AS DaysStartTo100Pct,
+    LoadTimestamp
+  FROM latest l
+)
+"""
+
+BUILD_FACT_SQL = "WITH " + FACT_CTES + "SELECT * FROM fact"

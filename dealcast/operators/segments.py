@@ -26,6 +26,7 @@ from dealcast.config import (
     Windows,
 )
 from dealcast.functions.columns import mean_half_up
+from dealcast.operators.fact import FACT_CTES
 from dealcast.schemas import FLAG_COLUMNS
 
 LEVELS = tuple(range(len(HIERARCHY) + 1))
@@ -217,3 +218,81 @@ def wide_model(
         .pivot("OutcomeName", list(outcomes))
         .agg(F.first("m"))
     )
+
+
+# DuckDB statements at the default parameters (as_of 2026-11-15): training
+# 2024-10-31 to 2026-03-31, test 2026-04-30 to 2026-09-30. Means are exact
+# integer arithmetic on millionths, rounded half-up.
+WINDOW_CTES = """
+train AS (SELECT * FROM fact WHERE ResolutionDate BETWEEN DATE '2024-10-31' AND DATE '2026-03-31'),
+candidates AS (
+  SELECT *, CASE WHEN ResolutionDate BETWEEN DATE '2026-04-30' AND DATE '2026-09-30'
+                 THEN 'Test' ELSE 'Current' END AS DatasetType
+  FROM fact
+  WHERE ResolutionDate IS NULL OR ResolutionDate NOT BETWEEN DATE '2024-10-31' AND DATE '2026-03-31'
+)
+"""
+
+SEGMENT_CTES = """
+observations AS (
+  SELECT ServiceLineKey AS k1, ClientTypeKey AS k2, IndustryKey AS k3, NewVsExistingKey AS k4,
+         LeadSourceKey AS k5, o, v
+  FROM train, LATERAL (VALUES
+    ('WinPct', CAST(CASE WHEN SoldDate IS NOT NULL THEN 1000000 ELSE 0 END AS HUGEINT)),
+    ('NetFees', CAST(NetFees * 1000000 AS HUGEINT)),
+    ('MarginPct', CAST(MarginPct * 1000000 AS HUGEINT)),
+    ('DaysSellToStart', CAST(DaysSellToStart AS HUGEINT) * 1000000),
+    ('DaysStartTo50Pct', CAST(DaysStartTo50Pct AS HUGEINT) * 1000000),
+    ('DaysStartTo100Pct', CAST(DaysStartTo100Pct AS HUGEINT) * 1000000)
+  ) AS t(o, v)
+  WHERE v IS NOT NULL
+),
+levels AS (SELECT * FROM (VALUES (0), (1), (2), (3), (4)) AS t(l)),
+grouped AS (
+  SELECT o, l,
+         CASE WHEN l <= 4 THEN k1 END AS k1, CASE WHEN l <= 3 THEN k2 END AS k2,
+         CASE WHEN l <= 2 THEN k3 END AS k3, CASE WHEN l <= 1 THEN k4 END AS k4,
+         CASE WHEN l = 0 THEN k5 END AS k5,
+         sum(v) AS s, count(*) AS n
+  FROM observations, levels
+  GROUP BY ALL
+),
+outcome_names AS (
+  SELECT * FROM (VALUES ('WinPct'), ('NetFees'), ('MarginPct'), ('DaysSellToStart'),
+                        ('DaysStartTo50Pct'), ('DaysStartTo100Pct')) AS t(o)
+),
+total AS (
+  SELECT n.o, 5 AS l, NULL::BIGINT AS k1, NULL::BIGINT AS k2, NULL::BIGINT AS k3,
+         NULL::BIGINT AS k4, NULL::BIGINT AS k5, sum(b.v) AS s, count(b.v) AS n
+  FROM outcome_names n LEFT JOIN observations b ON b.o = n.o
+  GROUP BY n.o
+),
+tags AS (
+  SELECT * FROM (VALUES ('WinPct', 1), ('NetFees', 1), ('NetFees', 2), ('NetFees', 3), ('NetFees', 4),
+                        ('MarginPct', 1), ('MarginPct', 2), ('MarginPct', 3), ('MarginPct', 4),
+                        ('DaysSellToStart', 3), ('DaysStartTo50Pct', 4), ('DaysStartTo100Pct', 4)) AS t(o, st)
+),
+segments AS (
+  SELECT g.o AS OutcomeName, CAST(t.st AS BIGINT) AS StatusKey, CAST(g.l AS INTEGER) AS GranularityLevel,
+         g.k1 AS ServiceLineKey, g.k2 AS ClientTypeKey, g.k3 AS IndustryKey,
+         g.k4 AS NewVsExistingKey, g.k5 AS LeadSourceKey,
+         CAST(CAST(CASE WHEN g.n > 0 THEN sign(g.s) * ((2 * abs(g.s) + g.n) // (2 * g.n)) END
+                   AS DECIMAL(30,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(18,6)) AS OutcomeEstimate,
+         CAST(g.n AS BIGINT) AS ObservationCount,
+         g.l >= 5 AS Cat1Dropped, g.l >= 4 AS Cat2Dropped, g.l >= 3 AS Cat3Dropped,
+         g.l >= 2 AS Cat4Dropped, g.l >= 1 AS Cat5Dropped
+  FROM (SELECT * FROM grouped UNION ALL SELECT * FROM total) g JOIN tags t ON t.o = g.o
+)
+"""
+
+TRAINING_SET_SQL = "WITH " + FACT_CTES.rstrip() + "," + WINDOW_CTES + "SELECT * FROM train"
+
+SCORING_CANDIDATES_SQL = (
+    "WITH " + FACT_CTES.rstrip() + "," + WINDOW_CTES
+    + "SELECT OpportunityID, StatusKey, ResolutionDate, DatasetType FROM candidates"
+)
+
+FIT_SEGMENTS_SQL = (
+    "WITH " + FACT_CTES.rstrip() + "," + WINDOW_CTES.rstrip() + "," + SEGMENT_CTES
+    + "SELECT * FROM segments"
+)
