@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.config import BACKTEST_OUTCOMES, HIERARCHY, KEY_COLUMNS, NAME_COLUMNS, TIMING_OUTCOMES, BuildConfig
+from dealcast.config import HIERARCHY, KEY_COLUMNS, NAME_COLUMNS, TIMING_OUTCOMES, BuildConfig
 from dealcast.operators.dimensions import decode_names
 from dealcast.operators.scoring import match_column, matched_candidates
 from dealcast.operators.summary import segment_label
@@ -68,6 +68,9 @@ def backtest_rows(
     dims: DataFrame,
     cfg: BuildConfig,
     timing: bool = False,
+    by: tuple[str, ...] = (),
+    min_obs: int | Column | None = None,
+    scenario_count: int = 1,
 ) -> DataFrame:
     """One row per Test deal and outcome with predicted and actual values.
 
@@ -75,7 +78,15 @@ def backtest_rows(
     ``GranularityLevel`` that of the NetFees segment. With ``timing`` the three
     duration outcomes are backtested as well, from their ungated estimates.
     """
-    test = matched_candidates(fact, segments, dims, cfg).filter(F.col("DatasetType") == "Test")
+    matched = matched_candidates(fact, segments, dims, cfg, by, min_obs, scenario_count)
+    return backtest_from_matched(matched, dims, timing, by)
+
+
+def backtest_from_matched(
+    matched: DataFrame, dims: DataFrame, timing: bool = False, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Backtest rows from candidates that already carry their finest matches."""
+    test = matched.filter(F.col("DatasetType") == "Test")
     test = _describe_fee_segment(test, dims)
     win_pred = _est("WinPct").cast("decimal(10,6)").cast("decimal(18,6)")
     win_actual = F.when(F.col("SoldDate").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("decimal(18,6)")
@@ -97,12 +108,10 @@ def backtest_rows(
             for name, pred, actual in parts
         ]
     )
-    keep = [c for c in ["OpportunityID", "SegmentKey", "GranularityLevel", "CategoriesDropped", "StatusName", *NAME_COLUMNS, "SegmentLabel"]]
-    long = test.select(*keep, F.inline(rows))
+    describe = ["SegmentKey", "GranularityLevel", "CategoriesDropped", "StatusName", *NAME_COLUMNS, "SegmentLabel"]
+    long = test.select(*by, "OpportunityID", *describe, F.inline(rows))
     long = long.filter(F.col("PredictedValue").isNotNull() & F.col("ActualValue").isNotNull())
-    return long.select(
-        "*", *error_columns(F.col("PredictedValue"), F.col("ActualValue"))
-    )
+    return long.select("*", *error_columns(F.col("PredictedValue"), F.col("ActualValue")))
 
 
 def backtest(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg: BuildConfig) -> DataFrame:
@@ -113,7 +122,8 @@ def backtest(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg: BuildCo
 
 def backtest_timing(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg: BuildConfig) -> DataFrame:
     """Backtest of the three duration outcomes, each described by its own segment level."""
-    rows = backtest_rows(fact, segments, dims, cfg, timing=True).filter(F.col("OutcomeName").isin(*TIMING_OUTCOMES))
+    rows = backtest_rows(fact, segments, dims, cfg, timing=True)
+    rows = rows.filter(F.col("OutcomeName").isin(*TIMING_OUTCOMES))
     return rows.select(
         "OpportunityID",
         "OutcomeName",
@@ -130,5 +140,3 @@ def test_results_key(df: DataFrame) -> DataFrame:
     """Add a unique TestResultKey without a global sort (partition id and offset)."""
     return df.withColumn("TestResultKey", F.monotonically_increasing_id())
 
-
-__all__ = ["backtest", "backtest_rows", "backtest_timing", "error_columns", "test_results_key", "BACKTEST_OUTCOMES"]

@@ -34,8 +34,13 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     ).select("OpportunityID", "_r.*")
 
 
-def derive_fact(rows: DataFrame, dims: DataFrame, lenient: bool = False) -> DataFrame:
-    """Conform categories to keys and add status, resolution date, margin and durations."""
+def derive_fact(
+    rows: DataFrame, dims: DataFrame, lenient: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Conform categories to keys and add status, resolution date, margin and durations.
+
+    ``keep`` names extra columns of ``rows`` carried through (scenario columns).
+    """
     return (
         conform_keys(rows, dims, lenient)
         .withColumn("StatusKey", derive_status())
@@ -44,7 +49,7 @@ def derive_fact(rows: DataFrame, dims: DataFrame, lenient: bool = False) -> Data
         .withColumn("DaysSellToStart", days_between(F.col("SoldDate"), F.col("StartDate")))
         .withColumn("DaysStartTo50Pct", days_between(F.col("StartDate"), F.col("Pct50CompleteDate")))
         .withColumn("DaysStartTo100Pct", days_between(F.col("StartDate"), F.col("Pct100CompleteDate")))
-        .select(*FACT_COLUMNS)
+        .select(*keep, *FACT_COLUMNS)
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dealcast.config import (
     HIERARCHY,
     KEY_COLUMNS,
+    OWN_STATUS_OUTCOMES,
     SELL_OUTCOME,
     STATUS_OPEN,
     STATUS_SOLD,
@@ -50,19 +51,23 @@ def match_levels(
     segments: DataFrame,
     dims: DataFrame,
     outcomes: tuple[str, ...],
-    min_obs: int,
+    min_obs: int | Column,
     global_fallback: bool = False,
+    by: tuple[str, ...] = (),
+    scenario_count: int = 1,
 ) -> DataFrame:
     """Add, per outcome and level, the qualifying matching segment (or NULL).
 
-    Columns ``m_<outcome>_<level>`` are structs (level, est, n, key).
+    Columns ``m_<outcome>_<level>`` are structs (level, est, n, key). With
+    ``by``, records match only segments of their own scenario.
     """
-    wide = wide_model(segments, outcomes, min_obs, global_fallback)
-    bound = model_row_bound(dims) * 4
+    wide = wide_model(segments, outcomes, min_obs, global_fallback, by)
+    bound = model_row_bound(dims) * 4 * scenario_count
     out = records
     for level in LEVELS:
         keys = list(KEY_COLUMNS[: len(HIERARCHY) - level])
         part = wide.filter(F.col("GranularityLevel") == F.lit(level)).select(
+            *[F.col(b).alias(f"_jb_{b}") for b in by],
             F.col("StatusKey").alias("_js"),
             *[F.col(k).alias(f"_j{k}") for k in keys],
             *[F.col(o).alias(match_column(o, level)) for o in outcomes],
@@ -70,9 +75,11 @@ def match_levels(
         if bound <= MAX_BROADCAST_SEGMENTS:
             part = F.broadcast(part)
         cond = out["StatusKey"] == part["_js"]
+        for b in by:
+            cond = cond & (out[b] == part[f"_jb_{b}"])
         for k in keys:
             cond = cond & (out[k] == part[f"_j{k}"])
-        out = out.join(part, cond, "left").drop("_js", *[f"_j{k}" for k in keys])
+        out = out.join(part, cond, "left").drop("_js", *[f"_j{k}" for k in keys], *[f"_jb_{b}" for b in by])
     return out
 
 
@@ -87,11 +94,24 @@ def drop_levels(df: DataFrame, outcomes: tuple[str, ...]) -> DataFrame:
     return df.drop(*[match_column(o, lv) for o in outcomes for lv in LEVELS])
 
 
-def matched_candidates(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg: BuildConfig) -> DataFrame:
-    """Scoring candidates with their finest qualifying match per outcome."""
+def matched_candidates(
+    fact: DataFrame,
+    segments: DataFrame,
+    dims: DataFrame,
+    cfg: BuildConfig,
+    by: tuple[str, ...] = (),
+    min_obs: int | Column | None = None,
+    scenario_count: int = 1,
+) -> DataFrame:
+    """Scoring candidates with their finest qualifying match per outcome.
+
+    With ``by``, ``fact`` carries one row per scenario and deal, with that
+    scenario's window columns, and each scenario is scored by its own model.
+    """
     outcomes = model_outcomes(cfg)
-    cands = scoring_candidates(fact, cfg.windows)
-    m = match_levels(cands, segments, dims, outcomes, cfg.min_obs, cfg.global_fallback)
+    cands = scoring_candidates(fact, None if by else cfg.windows)
+    threshold = cfg.min_obs if min_obs is None else min_obs
+    m = match_levels(cands, segments, dims, outcomes, threshold, cfg.global_fallback, by, scenario_count)
     return drop_levels(finest_matches(m, outcomes), outcomes)
 
 
@@ -153,6 +173,16 @@ def score_jobs(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg: Build
     return job_estimates(matched_candidates(fact, segments, dims, cfg), cfg)
 
 
+def sell_dates(matched: DataFrame, cfg: BuildConfig) -> DataFrame:
+    """Estimated sell dates of open deals: CreatedDate plus the matched days to sale."""
+    m = F.col(match_column(SELL_OUTCOME))
+    return matched.filter(F.col("StatusKey") == STATUS_OPEN).select(
+        "OpportunityID",
+        F.date_add("CreatedDate", _days(m.getField("est"))).alias("EstimatedSellDate"),
+        m.getField("level").alias("GranularityLevel"),
+    )
+
+
 def rank_matches(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg: BuildConfig) -> DataFrame:
     """Every qualifying segment matching each candidate per outcome, finest first.
 
@@ -187,15 +217,14 @@ def rank_matches(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg: Bui
     )
 
 
-def coverage_warnings(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg: BuildConfig) -> DataFrame:
-    """Per outcome: rows the gates allow, and those left without a qualifying segment.
+def eligibility(cfg: BuildConfig) -> dict[str, Column]:
+    """Per outcome, the rows that need its estimate.
 
-    Fees and margin count only rows lacking the actual, since only those need
-    an estimate. RunStatus is Warning on every row when any outcome is uncovered.
+    The gates decide win probability and the lags; fees and margin are needed
+    only where the actual is missing.
     """
-    s = matched_candidates(fact, segments, dims, cfg)
     status = F.col("StatusKey")
-    eligible = {
+    gates = {
         "WinPct": (status == STATUS_OPEN) | (F.col("DatasetType") == "Test"),
         "NetFees": F.col("NetFees").isNull(),
         "MarginPct": F.col("MarginPct").isNull(),
@@ -204,15 +233,26 @@ def coverage_warnings(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg
         "DaysStartTo100Pct": status == STATUS_STARTED,
     }
     if cfg.estimate_sell_date:
-        eligible[SELL_OUTCOME] = status == STATUS_OPEN
+        gates[SELL_OUTCOME] = status == STATUS_OPEN
+    return gates
+
+
+def coverage_warnings(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg: BuildConfig) -> DataFrame:
+    """Per outcome: rows the gates allow, and those left without a qualifying segment.
+
+    Fees and margin are not gated, so every row is eligible, but only rows
+    lacking the actual count as uncovered. RunStatus is Warning on every row
+    when any outcome is uncovered.
+    """
+    return coverage_from_matched(matched_candidates(fact, segments, dims, cfg), cfg)
+
+
+def coverage_from_matched(matched: DataFrame, cfg: BuildConfig) -> DataFrame:
+    gates = eligibility(cfg)
     aggs = []
     for o in model_outcomes(cfg):
-        if o in ("NetFees", "MarginPct"):
-            elig = F.lit(True)
-            unc = eligible[o] & F.col(match_column(o)).isNull()
-        else:
-            elig = eligible[o]
-            unc = elig & F.col(match_column(o)).isNull()
+        elig = F.lit(True) if o in OWN_STATUS_OUTCOMES else gates[o]
+        unc = gates[o] & F.col(match_column(o)).isNull()
         aggs.append(
             F.struct(
                 F.lit(o).alias("OutcomeName"),
@@ -220,7 +260,7 @@ def coverage_warnings(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg
                 F.count_if(unc).cast("bigint").alias("Uncovered"),
             )
         )
-    per = s.agg(F.array(*aggs).alias("a"))
+    per = matched.agg(F.array(*aggs).alias("a"))
     warn = F.exists("a", lambda x: x.getField("Uncovered") > 0)
     return per.select(
         F.inline("a"), F.when(warn, F.lit("Warning")).otherwise(F.lit("Success")).alias("RunStatus")

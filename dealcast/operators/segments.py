@@ -35,18 +35,31 @@ KNOWN_OUTCOMES = OUTCOMES + (SELL_OUTCOME,)
 TAGS = dict(OUTCOME_TAGS, **{SELL_OUTCOME: (STATUS_OPEN,)})
 
 
-def training_set(fact: DataFrame, windows: Windows) -> DataFrame:
-    """Fact rows resolved inside the training window, both ends inclusive."""
-    return fact.filter(
-        F.col("ResolutionDate").between(F.lit(windows.training_start), F.lit(windows.training_end))
-    )
+# Per-row window bounds, used when each row carries its own scenario's windows.
+WINDOW_BOUND_COLUMNS = ("TrainingStart", "TrainingEnd", "TestStart", "TestEnd")
+
+
+def _bounds(windows: Windows | None) -> list[Column]:
+    if windows is None:
+        return [F.col(c) for c in WINDOW_BOUND_COLUMNS]
+    return [F.lit(windows.training_start), F.lit(windows.training_end), F.lit(windows.test_start), F.lit(windows.test_end)]
+
+
+def training_set(fact: DataFrame, windows: Windows | None) -> DataFrame:
+    """Fact rows resolved inside the training window, both ends inclusive.
+
+    With ``windows`` None the bounds are read from each row's window columns.
+    """
+    ts, te, _, _ = _bounds(windows)
+    return fact.filter(F.col("ResolutionDate").between(ts, te))
 
 
-def scoring_candidates(fact: DataFrame, windows: Windows) -> DataFrame:
+def scoring_candidates(fact: DataFrame, windows: Windows | None) -> DataFrame:
     """Fact rows outside training (or unresolved), tagged Test or Current."""
     r = F.col("ResolutionDate")
-    in_train = r.between(F.lit(windows.training_start), F.lit(windows.training_end))
-    in_test = r.between(F.lit(windows.test_start), F.lit(windows.test_end))
+    ts, te, ss, se = _bounds(windows)
+    in_train = r.between(ts, te)
+    in_test = r.between(ss, se)
     return fact.filter(r.isNull() | ~in_train).withColumn(
         "DatasetType", F.when(in_test, F.lit("Test")).otherwise(F.lit("Current"))
     )
@@ -105,6 +118,8 @@ def fit_segments(
     train: DataFrame,
     dims: DataFrame,
     outcomes: tuple[str, ...] = OUTCOMES,
+    by: tuple[str, ...] = (),
+    scenarios: DataFrame | None = None,
 ) -> DataFrame:
     """Mean and count of every outcome at every hierarchy prefix, tagged by status.
 
@@ -113,22 +128,35 @@ def fit_segments(
     To guarantee that row, one empty observation (every outcome NULL, keys
     NULL) joins the rollup input: it adds nothing to any count, and the groups
     it alone forms at levels 0-4 have no observation and are dropped.
+
+    ``by`` names scenario columns (an origin, say) that every grouping keeps,
+    so several models are fitted in the same scan; ``scenarios`` then lists
+    the scenario values, each of which gets its level-5 row.
     """
     specs = outcome_specs(outcomes)
-    cols = [F.col(k) for k in KEY_COLUMNS] + [
+    cols = [F.col(c) for c in by] + [F.col(k) for k in KEY_COLUMNS] + [
         o.value.cast(f"decimal(38,{o.scale})").alias(f"_v{i}") for i, o in enumerate(specs)
     ]
     rows = train.select(*cols)
-    nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in rows.schema.fields])
-    empty = train.sparkSession.createDataFrame([tuple([None] * len(cols))], nullable)
+    if by:
+        empty = scenarios.select(
+            *by, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns if c not in by]
+        )
+    else:
+        nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in rows.schema.fields])
+        empty = train.sparkSession.createDataFrame([tuple([None] * len(cols))], nullable)
     rows = rows.unionByName(empty)
     aggs = []
     for i in range(len(specs)):
         aggs += [F.sum(f"_v{i}").alias(f"_s{i}"), F.count(f"_v{i}").alias(f"_n{i}")]
-    cube = rows.rollup(*KEY_COLUMNS).agg(
-        *aggs, F.bit_count(F.grouping_id()).cast("int").alias("GranularityLevel")
-    )
+    level = F.bit_count(F.grouping_id()).cast("int").alias("GranularityLevel")
+    if by:
+        sets = [[*by, *KEY_COLUMNS[: len(KEY_COLUMNS) - lv]] for lv in LEVELS]
+        cube = rows.groupingSets(sets, *by, *KEY_COLUMNS).agg(*aggs, level)
+    else:
+        cube = rows.rollup(*KEY_COLUMNS).agg(*aggs, level)
     long = cube.select(
+        *by,
         *KEY_COLUMNS,
         "GranularityLevel",
         F.inline(
@@ -152,6 +180,7 @@ def fit_segments(
         for i in range(1, len(HIERARCHY) + 1)
     ]
     return tagged.select(
+        *by,
         segment_key(widths, F.col("OutcomeName"), F.col("StatusKey"), [F.col(k) for k in KEY_COLUMNS]).alias(
             "SegmentKey"
         ),
@@ -182,8 +211,9 @@ def model_row_bound(dims: DataFrame) -> int:
 def wide_model(
     segments: DataFrame,
     outcomes: tuple[str, ...],
-    min_obs: int,
+    min_obs: int | Column,
     global_fallback: bool = False,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per (level, status, keys) with one qualifying-match struct per outcome.
 
@@ -200,7 +230,8 @@ def wide_model(
             F.array(*[F.lit(k).cast("bigint") for k in ALL_STATUSES])
         ),
     ).withColumn("StatusKey", F.explode("StatusKey"))
-    qualifies = F.col("ObservationCount") >= F.lit(min_obs)
+    threshold = min_obs if isinstance(min_obs, Column) else F.lit(min_obs)
+    qualifies = F.col("ObservationCount") >= threshold
     if global_fallback:
         qualifies = qualifies | (
             (F.col("GranularityLevel") == F.lit(len(HIERARCHY))) & (F.col("ObservationCount") >= 1)
@@ -213,8 +244,8 @@ def wide_model(
         F.col("SegmentKey").alias("key"),
     )
     return (
-        s.select("GranularityLevel", "StatusKey", *KEY_COLUMNS, "OutcomeName", match.alias("m"))
-        .groupBy("GranularityLevel", "StatusKey", *KEY_COLUMNS)
+        s.select(*by, "GranularityLevel", "StatusKey", *KEY_COLUMNS, "OutcomeName", match.alias("m"))
+        .groupBy(*by, "GranularityLevel", "StatusKey", *KEY_COLUMNS)
         .pivot("OutcomeName", list(outcomes))
         .agg(F.first("m"))
     )

@@ -1,6 +1,6 @@
-"""The build pipeline as composable DataFrame plans.
+"""The stages of one build as composable DataFrame plans.
 
-``Inputs`` holds the raw tables of one data folder; ``Pipeline`` derives the
+``Inputs`` holds the raw tables of one data folder; ``BuildStages`` derives the
 fact, the model and everything scored from it for one ``BuildConfig``. Each
 stage is a lazy DataFrame; nothing runs until a result is written or collected.
 """
@@ -40,7 +40,7 @@ class Inputs:
 
 
 @dataclass
-class Pipeline:
+class BuildStages:
     """Every stage of one build over ``inputs`` with ``cfg``; stages are built once."""
 
     inputs: Inputs
@@ -92,5 +92,5 @@ class Pipeline:
     def test_results(self) -> DataFrame:
         return bt.backtest(self.fact, self.segments, self.dims, self.cfg)
 
-    def with_config(self, **changes) -> Pipeline:
-        return Pipeline(self.inputs, self.cfg.with_(**changes))
+    def with_config(self, **changes) -> BuildStages:
+        return BuildStages(self.inputs, self.cfg.with_(**changes))

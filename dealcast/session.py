@@ -31,6 +31,7 @@ def local_session(partitions: int = 8, checkpoint_dir: str | None = None) -> Spa
         .appName("dealcast")
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for key, value in SESSION_SETTINGS.items():
