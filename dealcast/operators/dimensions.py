@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,26 +16,71 @@ DIMENSIONS = HIERARCHY + ("Status",)
 MAX_BROADCAST_MEMBERS = 1_000_000
 
 
-def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_MEMBERS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+@dataclass(frozen=True)
+class DimensionInfo:
+    """Per-dimension facts the plans need: member count, largest key, Unknown key."""
 
+    members: dict[str, int]
+    max_key: dict[str, int]
+    unknown: dict[str, int]
 
-def unknown_keys(dims: DataFrame) -> dict[str, int]:
-    """Key of the Unknown member of each category dimension (one row per dimension)."""
+    @property
+    def total(self) -> int:
+        return sum(self.members.values())
+
+
+_INFO: dict[int, tuple[DataFrame, DimensionInfo]] = {}
+
+
+def dimension_info(dims: DataFrame) -> DimensionInfo:
+    """Summarise the dimension table with one small aggregate (one row per dimension).
+
+    The summary is remembered per DataFrame, so a plan that consults it
+    several times runs the aggregate once.
+    """
+    hit = _INFO.get(id(dims))
+    if hit is not None and hit[0] is dims:
+        return hit[1]
     rows = (
-        dims.filter(F.col("MemberName") == F.lit(UNKNOWN_NAME))
-        .filter(F.col("Dimension").isin(*HIERARCHY))
-        .groupBy("Dimension")
-        .agg(F.min("MemberKey").alias("k"))
+        dims.groupBy("Dimension")
+        .agg(
+            F.count_distinct("MemberKey").alias("n"),
+            F.max("MemberKey").alias("m"),
+            F.min(F.when(F.col("MemberName") == F.lit(UNKNOWN_NAME), F.col("MemberKey"))).alias("u"),
+        )
         .collect()
     )
-    found = {r["Dimension"]: int(r["k"]) for r in rows}
+    info = DimensionInfo(
+        {r["Dimension"]: int(r["n"]) for r in rows},
+        {r["Dimension"]: int(r["m"]) for r in rows},
+        {r["Dimension"]: int(r["u"]) for r in rows if r["u"] is not None},
+    )
+    _INFO[id(dims)] = (dims, info)
+    return info
+
+
+def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_MEMBERS, known_rows: int | None = None) -> DataFrame:
+    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
+
+    ``known_rows`` is an upper bound already established (say, from
+    ``dimension_info``); without it the rows are counted, up to the limit.
+    """
+    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def dims_bounded(df: DataFrame, dims: DataFrame) -> DataFrame:
+    """Broadcast a table derived from ``dims`` with at most as many rows as ``dims``."""
+    return bounded(df, known_rows=dimension_info(dims).total)
+
+
+def unknown_keys(dims: DataFrame) -> dict[str, int]:
+    """Key of the Unknown member of each category dimension."""
+    found = dimension_info(dims).unknown
     missing = [d for d in HIERARCHY if d not in found]
     if missing:
         raise ValueError(f"dimension members lack an Unknown member for {missing}")
-    return found
+    return {d: found[d] for d in HIERARCHY}
 
 
 def _normalise(text: Column, lenient: bool) -> Column:
@@ -57,21 +104,24 @@ def conform_keys(df: DataFrame, dims: DataFrame, lenient: bool = False) -> DataF
     empty or unmatched text takes the dimension's Unknown key.
     """
     unknown = unknown_keys(dims)
-    lookups = bounded(
-        dims.filter(F.col("Dimension").isin(*HIERARCHY))
-        .select("Dimension", _normalise(F.col("MemberName"), lenient).alias("match"), "MemberKey")
-        .groupBy("Dimension", "match")
-        .agg(F.min("MemberKey").alias("MemberKey"))
+    names = dims.filter(F.col("Dimension").isin(*HIERARCHY)).select(
+        "Dimension", _normalise(F.col("MemberName"), lenient).alias("match"), "MemberKey"
     )
     out = df
-    for dim, key_col in zip(HIERARCHY, KEY_COLUMNS):
-        lk = lookups.filter(F.col("Dimension") == F.lit(dim)).select(
-            F.col("match").alias(f"_m_{dim}"), F.col("MemberKey").alias(f"_k_{dim}")
+    for dim in HIERARCHY:
+        lk = dims_bounded(
+            names.filter(F.col("Dimension") == F.lit(dim))
+            .groupBy("match")
+            .agg(F.min("MemberKey").alias(f"_k_{dim}"))
+            .withColumnRenamed("match", f"_m_{dim}"),
+            dims,
         )
         out = out.join(lk, _normalise(out[dim], lenient) == lk[f"_m_{dim}"], "left")
-        out = out.withColumn(key_col, F.coalesce(F.col(f"_k_{dim}"), F.lit(unknown[dim]).cast("bigint")))
-        out = out.drop(f"_m_{dim}", f"_k_{dim}")
-    return out
+    keys = {
+        key_col: F.coalesce(F.col(f"_k_{dim}"), F.lit(unknown[dim]).cast("bigint"))
+        for dim, key_col in zip(HIERARCHY, KEY_COLUMNS)
+    }
+    return out.withColumns(keys).drop(*[f"_m_{d}" for d in HIERARCHY], *[f"_k_{d}" for d in HIERARCHY])
 
 
 def conform_report(extracts: DataFrame, dims: DataFrame, lenient: bool = False) -> DataFrame:
@@ -83,7 +133,7 @@ def conform_report(extracts: DataFrame, dims: DataFrame, lenient: bool = False)
         .agg(F.count(F.lit(1)).alias("RowCount"))
     )
     unknown = unknown_keys(dims)
-    lookups = bounded(
+    lookups = dims_bounded(
         dims.filter(F.col("Dimension").isin(*HIERARCHY))
         .select(
             F.col("Dimension").alias("_d"),
@@ -117,7 +167,7 @@ def decode_names(df: DataFrame, dims: DataFrame, status_col: str = "StatusKey")
     A NULL category key means the category was dropped and decodes to ``All``.
     """
     out = df
-    small = bounded(dims.select("Dimension", "MemberKey", "MemberName"))
+    small = dims_bounded(dims.select("Dimension", "MemberKey", "MemberName"), dims)
     for dim, key_col, name_col in zip(HIERARCHY + ("Status",), KEY_COLUMNS + (status_col,), NAME_COLUMNS + ("StatusName",)):
         lk = small.filter(F.col("Dimension") == F.lit(dim)).select(
             F.col("MemberKey").alias(f"_k_{dim}"), F.col("MemberName").alias(f"_n_{dim}")

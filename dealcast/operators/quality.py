@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealcast.config import HIERARCHY, KEY_COLUMNS
-from dealcast.operators.dimensions import bounded
+from dealcast.operators.dimensions import dims_bounded
 
 
 def orphan_keys(fact: DataFrame, dims: DataFrame, jobs: DataFrame, segments: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def orphan_keys(fact: DataFrame, dims: DataFrame, jobs: DataFrame, segments: Dat
         )
     ).filter(F.col("KeyValue").isNotNull())
     per_key = keys.groupBy("ColumnName", "Dimension", "KeyValue").agg(F.count(F.lit(1)).alias("OrphanRows"))
-    members = bounded(dims.select("Dimension", F.col("MemberKey").alias("KeyValue")).distinct())
+    members = dims_bounded(dims.select("Dimension", F.col("MemberKey").alias("KeyValue")).distinct(), dims)
     fact_orphans = per_key.join(members, ["Dimension", "KeyValue"], "left_anti").select(
         F.lit("fact").alias("ChildTable"), "ColumnName", "KeyValue", "OrphanRows"
     )

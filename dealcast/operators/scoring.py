@@ -28,6 +28,8 @@ from dealcast.operators.segments import (
     LEVELS,
     SEGMENT_CTES,
     WINDOW_CTES,
+    key_widths,
+    match_key,
     model_row_bound,
     scoring_candidates,
     wide_model,
@@ -58,36 +60,44 @@ def match_levels(
 ) -> DataFrame:
     """Add, per outcome and level, the qualifying matching segment (or NULL).
 
-    Columns ``m_<outcome>_<level>`` are structs (level, est, n, key). With
+    Columns ``m_<outcome>_<level>`` are structs (level, est, n, key). Each
+    record gets one packed match key per level (its keys masked to that
+    level's prefix); each level is then a left equi-join on that key against
+    the same broadcast model, so the model is built and shipped once. With
     ``by``, records match only segments of their own scenario.
     """
-    wide = wide_model(segments, outcomes, min_obs, global_fallback, by)
+    widths = key_widths(dims)
+    wide = wide_model(segments, outcomes, min_obs, widths, global_fallback, by)
     bound = model_row_bound(dims) * 4 * scenario_count
-    out = records
+    n = len(HIERARCHY)
+    out = records.withColumns(
+        {
+            f"_mk{lv}": match_key(
+                widths, F.col("StatusKey"), [F.col(k) if i < n - lv else None for i, k in enumerate(KEY_COLUMNS)]
+            )
+            for lv in LEVELS
+        }
+    )
     for level in LEVELS:
-        keys = list(KEY_COLUMNS[: len(HIERARCHY) - level])
-        part = wide.filter(F.col("GranularityLevel") == F.lit(level)).select(
+        part = wide.select(
+            F.col("_mk").alias("_jmk"),
             *[F.col(b).alias(f"_jb_{b}") for b in by],
-            F.col("StatusKey").alias("_js"),
-            *[F.col(k).alias(f"_j{k}") for k in keys],
             *[F.col(o).alias(match_column(o, level)) for o in outcomes],
         )
         if bound <= MAX_BROADCAST_SEGMENTS:
             part = F.broadcast(part)
-        cond = out["StatusKey"] == part["_js"]
+        cond = out[f"_mk{level}"] == part["_jmk"]
         for b in by:
             cond = cond & (out[b] == part[f"_jb_{b}"])
-        for k in keys:
-            cond = cond & (out[k] == part[f"_j{k}"])
-        out = out.join(part, cond, "left").drop("_js", *[f"_j{k}" for k in keys], *[f"_jb_{b}" for b in by])
-    return out
+        out = out.join(part, cond, "left").drop("_jmk", *[f"_jb_{b}" for b in by])
+    return out.drop(*[f"_mk{lv}" for lv in LEVELS])
 
 
 def finest_matches(df: DataFrame, outcomes: tuple[str, ...]) -> DataFrame:
     """Collapse the per-level matches to the finest one per outcome (``m_<outcome>``)."""
-    for o in outcomes:
-        df = df.withColumn(match_column(o), F.coalesce(*[F.col(match_column(o, lv)) for lv in LEVELS]))
-    return df
+    return df.withColumns(
+        {match_column(o): F.coalesce(*[F.col(match_column(o, lv)) for lv in LEVELS]) for o in outcomes}
+    )
 
 
 def drop_levels(df: DataFrame, outcomes: tuple[str, ...]) -> DataFrame:
@@ -324,12 +334,12 @@ jobs AS (
 )
 """
 
-_MODEL_PREFIX = "WITH " + FACT_CTES.rstrip() + "," + WINDOW_CTES.rstrip() + "," + SEGMENT_CTES.rstrip() + ","
+MODEL_PREFIX = "WITH " + FACT_CTES.rstrip() + "," + WINDOW_CTES.rstrip() + "," + SEGMENT_CTES.rstrip() + ","
 
-SCORE_JOBS_SQL = _MODEL_PREFIX + MATCH_CTES + "SELECT * FROM jobs"
+SCORE_JOBS_SQL = MODEL_PREFIX + MATCH_CTES + "SELECT * FROM jobs"
 
 RANK_MATCHES_SQL = (
-    _MODEL_PREFIX + MATCH_CTES
+    MODEL_PREFIX + MATCH_CTES
     + "SELECT OpportunityID, OutcomeName, GranularityLevel, CAST(MatchRank AS INTEGER) AS MatchRank, "
     + "OutcomeEstimate, ObservationCount FROM matches"
 )

@@ -26,6 +26,7 @@ from dealcast.config import (
     Windows,
 )
 from dealcast.functions.columns import mean_half_up
+from dealcast.operators.dimensions import dimension_info
 from dealcast.operators.fact import FACT_CTES
 from dealcast.schemas import FLAG_COLUMNS
 
@@ -90,12 +91,24 @@ def outcome_specs(names: tuple[str, ...]) -> list[Outcome]:
 
 
 def key_widths(dims: DataFrame) -> dict[str, int]:
-    """Bits needed for each dimension's keys (a six-row aggregate)."""
-    rows = dims.groupBy("Dimension").agg(F.max("MemberKey").alias("m")).collect()
-    found = {r["Dimension"]: int(r["m"]) for r in rows}
+    """Bits needed for each dimension's keys."""
+    found = dimension_info(dims).max_key
     return {d: max(found.get(d, 1), 1).bit_length() for d in HIERARCHY + ("Status",)}
 
 
+def match_key(widths: dict[str, int], status: Column, keys: list[Column | None]) -> Column:
+    """Status and the five keys packed into one long; a dropped (NULL or None) key packs as 0.
+
+    Member keys start at 1, so the zero pattern fixes the level and a record
+    masked to level L packs exactly like the level-L segment it matches.
+    """
+    key = status.cast("bigint")
+    for col, d in zip(keys, HIERARCHY):
+        part = F.lit(0).cast("bigint") if col is None else F.coalesce(col.cast("bigint"), F.lit(0).cast("bigint"))
+        key = F.shiftleft(key, widths[d]) + part
+    return key
+
+
 def segment_key(widths: dict[str, int], outcome: Column, status: Column, keys: list[Column]) -> Column:
     """A deterministic unique segment key: outcome, status and keys packed into bits.
 
@@ -199,8 +212,7 @@ def model_row_bound(dims: DataFrame) -> int:
 
     Level k can hold at most the product of the first 5-k dimension sizes.
     """
-    rows = dims.groupBy("Dimension").agg(F.count(F.lit(1)).alias("n")).collect()
-    sizes = {r["Dimension"]: int(r["n"]) for r in rows}
+    sizes = dimension_info(dims).members
     total, prod = 1, 1
     for d in HIERARCHY:
         prod *= max(sizes.get(d, 1), 1)
@@ -212,10 +224,13 @@ def wide_model(
     segments: DataFrame,
     outcomes: tuple[str, ...],
     min_obs: int | Column,
+    widths: dict[str, int],
     global_fallback: bool = False,
     by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per (level, status, keys) with one qualifying-match struct per outcome.
+    """One row per (scenario, match key) with one qualifying-match struct per outcome.
+
+    The match key packs status and the five keys (see ``match_key``).
 
     Own-status outcomes (fees, margin) take the segment row tagged with that
     status; the other outcomes take their single tag's row for every status.
@@ -243,9 +258,10 @@ def wide_model(
         F.col("ObservationCount").alias("n"),
         F.col("SegmentKey").alias("key"),
     )
+    mk = match_key(widths, F.col("StatusKey"), [F.col(k) for k in KEY_COLUMNS])
     return (
-        s.select(*by, "GranularityLevel", "StatusKey", *KEY_COLUMNS, "OutcomeName", match.alias("m"))
-        .groupBy(*by, "GranularityLevel", "StatusKey", *KEY_COLUMNS)
+        s.select(*by, mk.alias("_mk"), "OutcomeName", match.alias("m"))
+        .groupBy(*by, "_mk")
         .pivot("OutcomeName", list(outcomes))
         .agg(F.first("m"))
     )
@@ -270,8 +286,8 @@ observations AS (
          LeadSourceKey AS k5, o, v
   FROM train, LATERAL (VALUES
     ('WinPct', CAST(CASE WHEN SoldDate IS NOT NULL THEN 1000000 ELSE 0 END AS HUGEINT)),
-    ('NetFees', CAST(NetFees * 1000000 AS HUGEINT)),
-    ('MarginPct', CAST(MarginPct * 1000000 AS HUGEINT)),
+    ('NetFees', CAST(CAST(NetFees AS DECIMAL(38,2)) * 1000000 AS HUGEINT)),
+    ('MarginPct', CAST(CAST(MarginPct AS DECIMAL(38,6)) * 1000000 AS HUGEINT)),
     ('DaysSellToStart', CAST(DaysSellToStart AS HUGEINT) * 1000000),
     ('DaysStartTo50Pct', CAST(DaysStartTo50Pct AS HUGEINT) * 1000000),
     ('DaysStartTo100Pct', CAST(DaysStartTo100Pct AS HUGEINT) * 1000000)

@@ -34,7 +34,7 @@ class Inputs:
     def read(cls, spark: SparkSession, root: str) -> Inputs:
         return cls(
             src.extracts(spark, root),
-            src.dim_members(spark, root).cache(),
+            src.dim_members(spark, root).dropDuplicates(["Dimension", "MemberKey"]).cache(),
             src.load_batches(spark, root),
         )
 

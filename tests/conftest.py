@@ -34,14 +34,19 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return sf_dir("sf0.01")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return sf_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sf01() -> str:
-    return sf_dir("sf0.01")
+def odd() -> str:
+    return sf_dir("odd")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -56,7 +61,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v.to_integral() else v.quantize(decimal.Decimal("0.000001"))
     if isinstance(v, dt.datetime):
