@@ -24,7 +24,8 @@ from dealcast.operators import scoring
 from dealcast.operators import segments as seg
 from dealcast.plans.stages import BuildStages, Inputs
 from dealcast.schemas import FACT_COLUMNS, FLAG_COLUMNS, JOB_RESULTS
-from dealcast.session import configure
+from dealcast.plans import build as buildplan
+from dealcast.session import configure, ensure_shared_dir, scratch_path
 from dealcast.sources import inputs as src
 
 SEGMENT_COLUMNS = (
@@ -350,3 +351,51 @@ def forecast_vs_actual(spark: SparkSession, root: str, origin: int = 12, min_obs
         raise ValueError(f"no extract {origin} in the calendar")
     return analysis.forecast_vs_actual(s.inputs.extracts, s.dims, row["ExtractDate"], origin, min_obs)
 
+
+
+# Builds, publishing and table upkeep --------------------------------------------------
+
+
+def _build_root(spark: SparkSession, purpose: str) -> str:
+    ensure_shared_dir(spark)
+    return scratch_path(spark, purpose)
+
+
+def run_build(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    """Run the whole build into a fresh build root; one row with its outcome."""
+    s = stages(spark, root, **cfg)
+    return buildplan.run_build(spark, s.inputs.extracts, s.dims, _build_root(spark, "build"), s.cfg, s.inputs.batches)
+
+
+def restart_build(spark: SparkSession, root: str, stop_at: str = "jobs") -> DataFrame:
+    """Stop a build at ``stop_at``, start it again, and return the restarted run's row."""
+    s = stages(spark, root)
+    build_root = _build_root(spark, "restart")
+    try:
+        buildplan.run_build(spark, s.inputs.extracts, s.dims, build_root, s.cfg, s.inputs.batches, stop_at=stop_at)
+    except buildplan.StopBuild:
+        pass
+    out = buildplan.restart_build(spark, s.inputs.extracts, s.dims, build_root, s.cfg, s.inputs.batches)
+    return out.drop("StatusMessage")
+
+
+def publish_run(spark: SparkSession, root: str) -> DataFrame:
+    """Build, publish, and list the published outputs with their run key and row counts."""
+    s = stages(spark, root)
+    build_root = _build_root(spark, "publish")
+    buildplan.run_build(spark, s.inputs.extracts, s.dims, build_root, s.cfg, s.inputs.batches)
+    return buildplan.published_tables(spark, build_root)
+
+
+def create_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the output tables twice in a fresh root: the second call creates nothing."""
+    configure(spark)
+    target = _build_root(spark, "tables")
+    first = buildplan.create_output_tables(spark, target).withColumn("Call", F.lit(1))
+    second = buildplan.create_output_tables(spark, target).withColumn("Call", F.lit(2))
+    return first.unionByName(second)
+
+
+def cluster_table(spark: SparkSession, root: str) -> DataFrame:
+    """Job results laid out for readers: range-partitioned and sorted by dataset type and start date."""
+    return tables.cluster_table(stages(spark, root).jobs, tables.CLUSTER_COLUMNS["job_results"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,6 +60,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_shared_dir(spark: SparkSession) -> str:
+    """``shared_dir``, or, only when the session names none (a local run), a new local folder."""
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        return shared_dir(spark)
+    path = tempfile.mkdtemp(prefix="dealcast-")
+    spark.conf.set("spark.checkpoint.dir", path)
+    spark.sparkContext.setCheckpointDir(path)
+    return shared_dir(spark)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/dealcast/{purpose}-{uuid.uuid4().hex[:12]}"
