@@ -25,6 +25,7 @@ from dealcast.operators import segments as seg
 from dealcast.plans.stages import BuildStages, Inputs
 from dealcast.schemas import FACT_COLUMNS, FLAG_COLUMNS, JOB_RESULTS
 from dealcast.plans import build as buildplan
+from dealcast.streaming.extracts import ExtractStream
 from dealcast.session import configure, ensure_shared_dir, scratch_path
 from dealcast.sources import inputs as src
 
@@ -399,3 +400,22 @@ def create_tables(spark: SparkSession, root: str) -> DataFrame:
 def cluster_table(spark: SparkSession, root: str) -> DataFrame:
     """Job results laid out for readers: range-partitioned and sorted by dataset type and start date."""
     return tables.cluster_table(stages(spark, root).jobs, tables.CLUSTER_COLUMNS["job_results"])
+
+
+# Streams -------------------------------------------------------------------------------
+
+
+def stream_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Read the extracts as a stream into a fresh state folder; the fact once all are applied."""
+    s = stages(spark, root)
+    stream = ExtractStream(spark, s.dims, _build_root(spark, "stream-fact"))
+    stream.run(f"{root.rstrip('/')}/opp_staging.parquet")
+    return stream.fact()
+
+
+def stream_monthly_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """As ``stream_fact_upsert``, rescoring the monthly pipeline after each accepted extract."""
+    s = stages(spark, root)
+    stream = ExtractStream(spark, s.dims, _build_root(spark, "stream-monthly"), s.inputs.batches, rescore=True)
+    stream.run(f"{root.rstrip('/')}/opp_staging.parquet")
+    return stream.monthly()
