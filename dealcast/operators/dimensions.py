@@ -141,7 +141,8 @@ def conform_report(extracts: DataFrame, dims: DataFrame, lenient: bool = False)
             "MemberKey",
         )
         .groupBy("_d", "_m")
-        .agg(F.min("MemberKey").alias("MemberKey"))
+        .agg(F.min("MemberKey").alias("MemberKey")),
+        dims,
     )
     unknown_col = F.lit(None).cast("bigint")
     for dim, key in unknown.items():
