@@ -194,3 +194,30 @@ def seed_dimensions(members: DataFrame, existing: DataFrame | None = None) -> Da
     existing = existing.select("Dimension", "MemberKey", "MemberName", "Description")
     filled = existing.select("Dimension").distinct()
     return existing.unionByName(members.join(F.broadcast(filled), "Dimension", "left_anti"))
+
+
+# DuckDB statement stating what ``conform_report`` returns with exact matching,
+# over the raw ``opp_staging`` and ``dim_members`` tables.
+CONFORM_DIMENSIONS_SQL = """
+WITH texts AS (
+    SELECT 'ServiceLine' AS Dimension, ServiceLine AS RawText FROM opp_staging
+    UNION ALL SELECT 'ClientType', ClientType FROM opp_staging
+    UNION ALL SELECT 'Industry', Industry FROM opp_staging
+    UNION ALL SELECT 'NewVsExisting', NewVsExisting FROM opp_staging
+    UNION ALL SELECT 'LeadSource', LeadSource FROM opp_staging
+), counted AS (
+    SELECT Dimension, RawText, COUNT(*) AS n FROM texts GROUP BY Dimension, RawText
+), members AS (
+    SELECT DISTINCT Dimension, MemberKey, MemberName FROM dim_members
+), unknown AS (
+    SELECT Dimension, MIN(MemberKey) AS unknown_key FROM members WHERE MemberName = 'Unknown' GROUP BY Dimension
+), matched AS (
+    SELECT c.Dimension, c.RawText, c.n,
+           (SELECT MIN(m.MemberKey) FROM members m
+            WHERE m.Dimension = c.Dimension AND m.MemberName = c.RawText) AS key
+    FROM counted c
+)
+SELECT m.Dimension, m.RawText, COALESCE(m.key, u.unknown_key) AS MemberKey,
+       COALESCE(m.key, u.unknown_key) = u.unknown_key AS IsUnknown, CAST(m.n AS BIGINT) AS RowCount
+FROM matched m JOIN unknown u USING (Dimension)
+"""

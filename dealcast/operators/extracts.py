@@ -141,3 +141,71 @@ def late_arrivals(extracts: DataFrame) -> DataFrame:
         F.coalesce("LateRows", F.lit(0)).cast("bigint").alias("LateRows"),
         F.expr("max_delay_us div 3600000000").cast("bigint").alias("MaxDelayHours"),
     )
+
+
+# DuckDB statements stating what the checks above return, over the raw
+# ``opp_staging`` and ``load_batches`` tables; the tests compare each job with them.
+
+DUPLICATE_KEYS_SQL = """
+WITH per_id AS (
+    SELECT LoadBatch, OpportunityID, COUNT(*) AS n_rows
+    FROM opp_staging GROUP BY LoadBatch, OpportunityID HAVING COUNT(*) > 1
+), distinct_per_id AS (
+    SELECT LoadBatch, OpportunityID, COUNT(*) AS n_distinct
+    FROM (SELECT DISTINCT * FROM opp_staging) GROUP BY LoadBatch, OpportunityID
+)
+SELECT p.LoadBatch, p.OpportunityID, CAST(p.n_rows AS BIGINT) AS "Rows",
+       CAST(d.n_distinct AS BIGINT) AS DistinctRows
+FROM per_id p JOIN distinct_per_id d USING (LoadBatch, OpportunityID)
+"""
+
+COLUMN_VIOLATIONS_SQL = """
+WITH cells AS (
+    SELECT LoadBatch, 'OpportunityID' AS ColumnName, OpportunityID AS v, 20 AS width, TRUE AS required FROM opp_staging
+    UNION ALL SELECT LoadBatch, 'ServiceLine', ServiceLine, 50, FALSE FROM opp_staging
+    UNION ALL SELECT LoadBatch, 'ClientType', ClientType, 50, FALSE FROM opp_staging
+    UNION ALL SELECT LoadBatch, 'Industry', Industry, 100, FALSE FROM opp_staging
+    UNION ALL SELECT LoadBatch, 'NewVsExisting', NewVsExisting, 50, FALSE FROM opp_staging
+    UNION ALL SELECT LoadBatch, 'LeadSource', LeadSource, 100, FALSE FROM opp_staging
+)
+SELECT LoadBatch, ColumnName,
+       CAST(SUM(CASE WHEN required AND v IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS NullCount,
+       CAST(SUM(CASE WHEN length(v) > width THEN 1 ELSE 0 END) AS BIGINT) AS TooLong
+FROM cells GROUP BY LoadBatch, ColumnName
+"""
+
+QUARANTINE_EXTRACTS_SQL = """
+WITH all_rows AS (
+    SELECT LoadBatch, COUNT(*) AS n FROM opp_staging GROUP BY LoadBatch
+), per_id AS (
+    SELECT LoadBatch, OpportunityID, COUNT(*) AS n
+    FROM (SELECT DISTINCT * FROM opp_staging) GROUP BY LoadBatch, OpportunityID
+), per_batch AS (
+    SELECT LoadBatch, SUM(n) AS distinct_rows, COUNT(*) FILTER (WHERE n > 1) AS repeated
+    FROM per_id GROUP BY LoadBatch
+)
+SELECT b.LoadBatch,
+       COALESCE(p.repeated, 0) = 0 AS Accepted,
+       CASE WHEN COALESCE(p.repeated, 0) > 0 THEN 'duplicate key' END AS Reason,
+       CAST(COALESCE(a.n, 0) AS BIGINT) AS "Rows",
+       CAST(COALESCE(p.distinct_rows, 0) AS BIGINT) AS DistinctRows,
+       CAST(COALESCE(p.repeated, 0) AS BIGINT) AS RepeatedIds
+FROM load_batches b
+LEFT JOIN all_rows a USING (LoadBatch)
+LEFT JOIN per_batch p USING (LoadBatch)
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH per_batch AS (
+    SELECT LoadBatch, COUNT(*) AS n, MIN(LoadTimestamp) AS first_ts FROM opp_staging GROUP BY LoadBatch
+), late AS (
+    SELECT s.LoadBatch, COUNT(*) AS late_rows,
+           MAX(epoch_us(s.LoadTimestamp) - epoch_us(nxt.first_ts)) AS delay_us
+    FROM opp_staging s JOIN per_batch nxt ON nxt.LoadBatch = s.LoadBatch + 1
+    WHERE s.LoadTimestamp > nxt.first_ts
+    GROUP BY s.LoadBatch
+)
+SELECT p.LoadBatch, CAST(p.n AS BIGINT) AS "Rows", CAST(COALESCE(l.late_rows, 0) AS BIGINT) AS LateRows,
+       CAST(l.delay_us // 3600000000 AS BIGINT) AS MaxDelayHours
+FROM per_batch p LEFT JOIN late l USING (LoadBatch)
+"""

@@ -76,3 +76,20 @@ def table_counts(outputs: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements stating what the build-log queries return over ``build_log``.
+
+LATEST_SUCCESSFUL_RUN_SQL = """
+SELECT RunKey, RunTimestamp, TrainingStart, TrainingEnd, TestStart, TestEnd, Status
+FROM build_log
+WHERE Status = 'Success' AND RunKey = (SELECT MAX(RunKey) FROM build_log WHERE Status = 'Success')
+"""
+
+RUN_HISTORY_SQL = """
+SELECT b.RunKey, b.RunTimestamp, b.Status, b.RowsProcessed,
+       (SELECT MIN(s.RunKey) FROM build_log s WHERE s.Status = 'Success' AND s.RunKey > b.RunKey) AS SupersededBy,
+       COALESCE(b.Status = 'Success'
+                AND b.RunKey = (SELECT MAX(RunKey) FROM build_log WHERE Status = 'Success'), FALSE) AS IsLatestSuccess
+FROM build_log b
+"""

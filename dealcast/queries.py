@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealcast.config import BuildConfig, DEFAULT_AS_OF, DEFAULT_MIN_OBS, NAME_COLUMNS, TIMING_OUTCOMES
+from dealcast.config import BuildConfig, DEFAULT_AS_OF, DEFAULT_MIN_OBS, NAME_COLUMNS
 from dealcast.operators import analysis, measures, monthly, quality, reports, tables
 from dealcast.operators import extracts as ex
 from dealcast.operators import backtest as bt
@@ -23,7 +23,7 @@ from dealcast.operators import fact as factops
 from dealcast.operators import scoring
 from dealcast.operators import segments as seg
 from dealcast.plans.stages import BuildStages, Inputs
-from dealcast.schemas import FACT_COLUMNS, FLAG_COLUMNS, JOB_RESULTS
+from dealcast.schemas import FACT_COLUMNS, FLAG_COLUMNS
 from dealcast.plans import build as buildplan
 from dealcast.streaming.extracts import ExtractStream
 from dealcast.session import configure, ensure_shared_dir, scratch_path
@@ -317,12 +317,6 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Job results stored without DatasetType, brought up to the current schema."""
-    old = stages(spark, root).jobs.drop("DatasetType")
-    return tables.evolve_schema(old, JOB_RESULTS).select("OpportunityID", "DatasetType", "EstimatedNetFees")
-
-
 # Evaluation across builds -----------------------------------------------------------
 
 

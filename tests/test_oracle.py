@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_same, sf_dir
 from dealcast import queries as q
-from dealcast.operators import backtest, fact, monthly, scoring, segments, summary
+from dealcast.operators import backtest, dimensions, extracts, fact, monthly, quality, scoring, segments, summary
 
 STATEMENTS = {
     "build_fact": fact.BUILD_FACT_SQL,
@@ -27,6 +27,13 @@ STATEMENTS = {
     "backtest": backtest.BACKTEST_SQL,
     "error_metrics": backtest.ERROR_METRICS_SQL,
     "win_calibration": backtest.WIN_CALIBRATION_SQL,
+    "conform_dimensions": dimensions.CONFORM_DIMENSIONS_SQL,
+    "duplicate_keys": extracts.DUPLICATE_KEYS_SQL,
+    "column_violations": extracts.COLUMN_VIOLATIONS_SQL,
+    "quarantine_extracts": extracts.QUARANTINE_EXTRACTS_SQL,
+    "late_arrivals": extracts.LATE_ARRIVALS_SQL,
+    "latest_successful_run": quality.LATEST_SUCCESSFUL_RUN_SQL,
+    "run_history": quality.RUN_HISTORY_SQL,
 }
 
 
