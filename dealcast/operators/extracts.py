@@ -73,7 +73,12 @@ def accepted_rows(extracts: DataFrame, through_batch: int | None = None) -> Data
     if through_batch is not None:
         extracts = extracts.filter(F.col("LoadBatch") <= F.lit(through_batch))
     rows = distinct_rows(extracts)
-    return rows.join(F.broadcast(accepted_batches(extracts)), "LoadBatch", "left_semi")
+    # An inner join (not a semi join, which the optimizer would push below the
+    # DISTINCT) keeps both uses of the distinct rows identical, so Spark shuffles
+    # them once and reuses the exchange.
+    per_id = rows.groupBy("LoadBatch", "OpportunityID").agg(F.count(F.lit(1)).alias("n"))
+    ok = per_id.groupBy("LoadBatch").agg(F.max("n").alias("_m")).filter("_m = 1").select("LoadBatch")
+    return rows.join(F.broadcast(ok), "LoadBatch", "inner").select(*ROW_COLUMNS)
 
 
 def rejected_rows(extracts: DataFrame) -> DataFrame:
