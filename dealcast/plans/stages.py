@@ -3,10 +3,18 @@
 ``Inputs`` holds the raw tables of one data folder; ``BuildStages`` derives the
 fact, the model and everything scored from it for one ``BuildConfig``. Each
 stage is a lazy DataFrame; nothing runs until a result is written or collected.
+
+With a ``stage_root`` (a folder under the cluster's shared checkpoint folder),
+the fact and the segment model are written there once, when first used, and
+read back. Every later stage then scans those two tables instead of replaying
+the extracts again inside each join and broadcast: the plans stay small, the
+lineage is cut (a lost executor recomputes from the written tables), and the
+read-back still prunes columns and pushes filters into the scan.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -45,15 +53,25 @@ class BuildStages:
 
     inputs: Inputs
     cfg: BuildConfig = field(default_factory=BuildConfig)
+    stage_root: str | None = None
 
     @property
     def dims(self) -> DataFrame:
         return self.inputs.dims
 
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written once under ``stage_root`` and read back; ``df`` itself without a root."""
+        if self.stage_root is None:
+            return df
+        path = f"{self.stage_root.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     @cached_property
     def fact(self) -> DataFrame:
-        return fact_ops.build_fact(
-            self.inputs.extracts, self.dims, self.cfg.through_batch, self.cfg.lenient_names
+        return self._stage(
+            fact_ops.build_fact(self.inputs.extracts, self.dims, self.cfg.through_batch, self.cfg.lenient_names),
+            "fact",
         )
 
     @cached_property
@@ -66,7 +84,9 @@ class BuildStages:
 
     @cached_property
     def segments(self) -> DataFrame:
-        return seg.fit_segments(self.training, self.dims, scoring.model_outcomes(self.cfg))
+        return self._stage(
+            seg.fit_segments(self.training, self.dims, scoring.model_outcomes(self.cfg)), "segments"
+        )
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -93,4 +113,5 @@ class BuildStages:
         return bt.backtest(self.fact, self.segments, self.dims, self.cfg)
 
     def with_config(self, **changes) -> BuildStages:
-        return BuildStages(self.inputs, self.cfg.with_(**changes))
+        root = None if self.stage_root is None else f"{self.stage_root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+        return BuildStages(self.inputs, self.cfg.with_(**changes), root)

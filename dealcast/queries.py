@@ -43,10 +43,16 @@ BACKTEST_COLUMNS = (
 )
 
 
-def stages(spark: SparkSession, root: str, **cfg) -> BuildStages:
-    """The lazily built stages of one build over the tables in ``root``."""
+def stages(spark: SparkSession, root: str, materialize: bool = True, **cfg) -> BuildStages:
+    """The stages of one build over the tables in ``root``.
+
+    With ``materialize`` the fact and the segment model are written once to a
+    fresh folder under the shared checkpoint folder when first used, for jobs
+    that read them several times; everything else stays lazy.
+    """
     configure(spark)
-    return BuildStages(Inputs.read(spark, root), BuildConfig(**cfg))
+    stage_root = _build_root(spark, "stages") if materialize else None
+    return BuildStages(Inputs.read(spark, root), BuildConfig(**cfg), stage_root)
 
 
 # Loading and the fact ------------------------------------------------------
@@ -60,7 +66,7 @@ def load_staging(spark: SparkSession, root: str, batch: int = 1) -> DataFrame:
 
 def build_fact(spark: SparkSession, root: str) -> DataFrame:
     """The opportunity fact after replaying every accepted extract."""
-    return stages(spark, root).fact
+    return stages(spark, root, materialize=False).fact
 
 
 def conform_dimensions(spark: SparkSession, root: str, lenient: bool = False) -> DataFrame:
@@ -120,15 +126,15 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).training.select(*FACT_COLUMNS)
+    return stages(spark, root, materialize=False).training.select(*FACT_COLUMNS)
 
 
 def scoring_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).candidates.select("OpportunityID", "StatusKey", "ResolutionDate", "DatasetType")
+    return stages(spark, root, materialize=False).candidates.select("OpportunityID", "StatusKey", "ResolutionDate", "DatasetType")
 
 
 def fit_segments(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).segments.select(*SEGMENT_COLUMNS)
+    return stages(spark, root, materialize=False).segments.select(*SEGMENT_COLUMNS)
 
 
 def score_jobs(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +151,7 @@ def monthly_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_summary(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).summary.select(*SUMMARY_COLUMNS)
+    return stages(spark, root, materialize=False).summary.select(*SUMMARY_COLUMNS)
 
 
 def backtest(spark: SparkSession, root: str) -> DataFrame:
