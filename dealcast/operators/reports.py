@@ -7,7 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealcast.operators.backtest import BACKTEST_CTES
+from dealcast.operators.fact import FACT_CTES
 from dealcast.operators.measures import Filters, apply_filters, calibration_columns, slice_by
+from dealcast.operators.monthly import MONTHLY_FORECAST_SQL
+from dealcast.operators.scoring import MATCH_CTES, MODEL_PREFIX
+from dealcast.operators.summary import SEGMENTS_PREFIX, SUMMARY_CTES
 
 SEGMENT_FILTERS = ("OutcomeName", "StatusName", "ServiceLineName")
 JOB_FILTERS = ("StatusName", "ServiceLineName", "DatasetType")
@@ -146,3 +151,54 @@ def slice_rows(table: DataFrame, named_fact: DataFrame | None, filters: Filters
     rows = slice_by(table, named_fact, filters)
     return rows.groupBy("OpportunityID").agg(F.count(F.lit(1)).cast("bigint").alias("RowCount"))
 
+
+
+# DuckDB statements of the report datasets at their default parameters, over
+# the raw input tables, composed from the fact, model, scoring, summary and
+# backtest statements; the tests compare each report with them.
+
+_BACKTEST_PREFIX = MODEL_PREFIX + MATCH_CTES.rstrip() + "," + BACKTEST_CTES
+_SUMMARY_PREFIX = SEGMENTS_PREFIX + SUMMARY_CTES
+
+REPORT_SEGMENTS_SQL = _SUMMARY_PREFIX + """
+SELECT SegmentLabel, OutcomeName, OutcomeEstimate, ObservationCount, GranularityLevel, DroppedCategoriesLabel
+FROM summary
+"""
+
+REPORT_OBSERVATIONS_SQL = _SUMMARY_PREFIX + """
+SELECT SegmentLabel, CAST(sum(ObservationCount) AS BIGINT) AS Observations FROM summary GROUP BY SegmentLabel
+"""
+
+REPORT_PREDICTED_VS_ACTUAL_SQL = _BACKTEST_PREFIX + """
+SELECT OpportunityID, PredictedValue, ActualValue, SegmentLabel FROM test_results WHERE OutcomeName = 'NetFees'
+"""
+
+REPORT_ERRORS_BY_SEGMENT_SQL = _BACKTEST_PREFIX + """
+SELECT SegmentLabel, OutcomeName, sqrt(avg(CAST(SquaredError AS DOUBLE))) AS RMSE,
+       avg(CAST(AbsoluteError AS DOUBLE)) AS MAE, avg(abs(CAST(PercentageError AS DOUBLE))) AS MAPE,
+       CAST(count(*) AS BIGINT) AS N
+FROM test_results GROUP BY SegmentLabel, OutcomeName
+"""
+
+REPORT_FEES_BY_SERVICE_LINE_SQL = MODEL_PREFIX + MATCH_CTES + """
+SELECT d.MemberName AS ServiceLineName, CAST(sum(j.EstimatedNetFees) AS DECIMAL(38,2)) AS EstimatedNetFees,
+       CAST(count(*) AS BIGINT) AS Jobs
+FROM jobs j JOIN fact f USING (OpportunityID)
+LEFT JOIN (SELECT DISTINCT MemberKey, MemberName FROM dim_members WHERE Dimension = 'ServiceLine') d
+  ON d.MemberKey = f.ServiceLineKey
+GROUP BY d.MemberName
+"""
+
+REPORT_MONTHLY_SQL = MONTHLY_FORECAST_SQL
+
+REPORT_ACTUALS_SQL = "WITH " + FACT_CTES + """
+SELECT d.MemberName AS GroupValue, CAST(count(*) AS BIGINT) AS Deals,
+       CAST(sum(f.NetFees) AS DECIMAL(38,2)) AS Fees, CAST(sum(f.MarginDollars) AS DECIMAL(38,2)) AS MarginDollars,
+       avg(CAST(f.MarginPct AS DOUBLE)) AS MeanMarginPct, avg(CAST(f.DaysSellToStart AS DOUBLE)) AS MeanDaysSellToStart,
+       avg(CAST(f.DaysStartTo50Pct AS DOUBLE)) AS MeanDaysStartTo50Pct,
+       avg(CAST(f.DaysStartTo100Pct AS DOUBLE)) AS MeanDaysStartTo100Pct
+FROM fact f
+LEFT JOIN (SELECT DISTINCT MemberKey, MemberName FROM dim_members WHERE Dimension = 'ServiceLine') d
+  ON d.MemberKey = f.ServiceLineKey
+GROUP BY d.MemberName
+"""

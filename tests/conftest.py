@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 import tempfile
 
@@ -60,8 +61,6 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v.to_integral() else v.quantize(decimal.Decimal("0.000001"))
     if isinstance(v, dt.datetime):
@@ -69,9 +68,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    # Floats sort by a coarse rounding so that last-digit noise cannot reorder rows.
+    return (v is None, f"{v:.6g}" if isinstance(v, float) else str(v))
+
+
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def same_row(got: tuple, want: tuple) -> bool:
+    """Equal rows; floats may differ in the last digits (sums of doubles depend on order)."""
+    if len(got) != len(want):
+        return False
+    for g, w in zip(got, want):
+        if isinstance(g, float) and isinstance(w, float):
+            if not math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-12):
+                return False
+        elif g != w:
+            return False
+    return True
 
 
 def spark_rows(df) -> list[tuple]:
@@ -86,5 +103,5 @@ def assert_same(df, root: str, sql: str):
     got = spark_rows(df)
     want = duck_rows(root, sql)
     assert len(got) == len(want), f"{len(got)} rows against {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not same_row(g, w)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

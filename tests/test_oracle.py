@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_same, sf_dir
 from dealcast import queries as q
-from dealcast.operators import backtest, dimensions, extracts, fact, monthly, quality, scoring, segments, summary
+from dealcast.operators import backtest, dimensions, extracts, fact, measures, monthly, quality, reports, scoring, segments, summary
 
 STATEMENTS = {
     "build_fact": fact.BUILD_FACT_SQL,
@@ -34,6 +34,14 @@ STATEMENTS = {
     "late_arrivals": extracts.LATE_ARRIVALS_SQL,
     "latest_successful_run": quality.LATEST_SUCCESSFUL_RUN_SQL,
     "run_history": quality.RUN_HISTORY_SQL,
+    "scored_job_value": measures.SCORED_JOB_VALUE_SQL,
+    "report_segments": reports.REPORT_SEGMENTS_SQL,
+    "report_observations": reports.REPORT_OBSERVATIONS_SQL,
+    "report_predicted_vs_actual": reports.REPORT_PREDICTED_VS_ACTUAL_SQL,
+    "report_errors_by_segment": reports.REPORT_ERRORS_BY_SEGMENT_SQL,
+    "report_fees_by_service_line": reports.REPORT_FEES_BY_SERVICE_LINE_SQL,
+    "report_monthly": reports.REPORT_MONTHLY_SQL,
+    "report_actuals": reports.REPORT_ACTUALS_SQL,
 }
 
 
@@ -44,6 +52,6 @@ def test_matches_duckdb(spark, name, folder):
     assert_same(getattr(q, name)(spark, root), root, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", ["score_jobs", "backtest", "monthly_forecast"])
+@pytest.mark.parametrize("name", ["score_jobs", "backtest", "monthly_forecast", "report_errors_by_segment"])
 def test_matches_duckdb_sf001(spark, sf01, name):
     assert_same(getattr(q, name)(spark, sf01), sf01, STATEMENTS[name])
