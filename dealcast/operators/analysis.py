@@ -78,19 +78,43 @@ def _error_summary(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def written(df: DataFrame, path: str | None) -> DataFrame:
+    """``df`` written once as Parquet at ``path`` and read back, or ``df`` itself without a path.
+
+    Used for intermediate tables that later joins read several times: the
+    plans downstream scan the written table instead of recomputing it.
+    """
+    if path is None:
+        return df
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def rolling_origin_backtest(
-    extracts: DataFrame, dims: DataFrame, batches: DataFrame, min_obs: int = DEFAULT_MIN_OBS
+    extracts: DataFrame,
+    dims: DataFrame,
+    batches: DataFrame,
+    min_obs: int = DEFAULT_MIN_OBS,
+    stage_root: str | None = None,
 ) -> DataFrame:
     """Backtest error per origin extract and outcome, every origin built independently.
 
     All origins are trained with one grouping-sets aggregate keyed by origin
     and scored with the same per-level equi-joins, the origin being part of
-    every join key.
+    every join key. With ``stage_root`` (a folder under the shared checkpoint
+    folder) the per-origin fact and model are written there once and read back.
     """
-    fact = facts_per_origin(extracts, dims, batches)
+    # A backtest learns from the training window and scores the test window;
+    # rows resolved elsewhere (or unresolved) would only become Current rows
+    # that no backtest row uses, so each origin keeps just its two windows.
+    fact = facts_per_origin(extracts, dims, batches).filter(
+        F.col("ResolutionDate").between(F.col("TrainingStart"), F.col("TestEnd"))
+    )
+    fact = written(fact, None if stage_root is None else f"{stage_root.rstrip('/')}/fact")
     train = training_set(fact, None)
     origins = batches.select(F.col("LoadBatch").alias("Origin"))
     segments = fit_segments(train, dims, by=("Origin",), scenarios=origins)
+    segments = written(segments, None if stage_root is None else f"{stage_root.rstrip('/')}/segments")
     count = batches.count()
     cfg = BuildConfig(min_obs=min_obs)
     matched = matched_candidates(fact, segments, dims, cfg, by=("Origin",), scenario_count=count)

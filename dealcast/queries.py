@@ -328,7 +328,9 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_origin_backtest(spark: SparkSession, root: str, min_obs: int = DEFAULT_MIN_OBS) -> DataFrame:
     s = stages(spark, root)
-    return analysis.rolling_origin_backtest(s.inputs.extracts, s.dims, s.inputs.batches, min_obs)
+    return analysis.rolling_origin_backtest(
+        s.inputs.extracts, s.dims, s.inputs.batches, min_obs, _build_root(spark, "rolling")
+    )
 
 
 def min_obs_sweep(spark: SparkSession, root: str, thresholds=analysis.DEFAULT_THRESHOLDS) -> DataFrame:
