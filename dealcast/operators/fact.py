@@ -246,3 +246,47 @@ fact AS (
 """
 
 BUILD_FACT_SQL = "WITH " + FACT_CTES + "SELECT * FROM fact"
+
+# DuckDB statement of the deal change history: versions of accepted extracts
+# (identical rows once), kept where the 13 raw fields besides the id changed.
+DEAL_CHANGE_HISTORY_SQL = """
+WITH staged AS (SELECT DISTINCT * FROM opp_staging),
+accepted AS (
+  SELECT LoadBatch FROM staged GROUP BY LoadBatch HAVING count(*) = count(DISTINCT OpportunityID)
+),
+versions AS (
+  SELECT *, row(ServiceLine, ClientType, Industry, NewVsExisting, LeadSource, CreatedDate, SoldDate, ClosedLostDate,
+                StartDate, Pct50CompleteDate, Pct100CompleteDate, NetFees, MarginPct) AS state
+  FROM staged WHERE LoadBatch IN (SELECT LoadBatch FROM accepted)
+),
+compared AS (
+  SELECT *, lag(state) OVER (PARTITION BY OpportunityID ORDER BY LoadBatch) AS previous FROM versions
+),
+changes AS (SELECT * FROM compared WHERE previous IS NULL OR previous IS DISTINCT FROM state)
+SELECT OpportunityID, LoadBatch AS ValidFrom,
+       lead(LoadBatch) OVER (PARTITION BY OpportunityID ORDER BY LoadBatch) AS ValidTo,
+       SoldDate, StartDate, NetFees
+FROM changes
+"""
+
+# DuckDB statement of merging extract 10 into the fact of extracts 1 to 9.
+UPSERT_EXTRACT_SQL = "WITH " + FACT_CTES.replace(
+    "SELECT DISTINCT * FROM opp_staging)", "SELECT DISTINCT * FROM opp_staging WHERE LoadBatch < 10)", 1
+).rstrip() + """,
+source AS (
+  SELECT OpportunityID, count(*) AS n
+  FROM (SELECT DISTINCT * FROM opp_staging WHERE LoadBatch = 10) GROUP BY OpportunityID
+),
+counts AS (
+  SELECT coalesce(sum(n), 0) AS rows_in, count(*) FILTER (WHERE n > 1) AS repeated,
+         count(*) FILTER (WHERE OpportunityID NOT IN (SELECT OpportunityID FROM fact)) AS inserted,
+         count(*) FILTER (WHERE OpportunityID IN (SELECT OpportunityID FROM fact)) AS updated
+  FROM source
+)
+SELECT CASE WHEN repeated = 0 THEN 'Success' ELSE 'Error' END AS Status,
+       CAST(CASE WHEN repeated = 0 THEN rows_in ELSE 0 END AS BIGINT) AS RowsProcessed,
+       CAST(CASE WHEN repeated = 0 THEN inserted ELSE 0 END AS BIGINT) AS Inserted,
+       CAST(CASE WHEN repeated = 0 THEN updated ELSE 0 END AS BIGINT) AS Updated,
+       CAST((SELECT count(*) FROM fact) + CASE WHEN repeated = 0 THEN inserted ELSE 0 END AS BIGINT) AS FactRows
+FROM counts
+"""

@@ -42,6 +42,8 @@ STATEMENTS = {
     "report_fees_by_service_line": reports.REPORT_FEES_BY_SERVICE_LINE_SQL,
     "report_monthly": reports.REPORT_MONTHLY_SQL,
     "report_actuals": reports.REPORT_ACTUALS_SQL,
+    "deal_change_history": fact.DEAL_CHANGE_HISTORY_SQL,
+    "upsert_extract": fact.UPSERT_EXTRACT_SQL,
 }
 
 
