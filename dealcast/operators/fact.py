@@ -290,3 +290,33 @@ SELECT CASE WHEN repeated = 0 THEN 'Success' ELSE 'Error' END AS Status,
        CAST((SELECT count(*) FROM fact) + CASE WHEN repeated = 0 THEN inserted ELSE 0 END AS BIGINT) AS FactRows
 FROM counts
 """
+
+# DuckDB statement of the status transitions, brute force: every deal in the
+# fact through each accepted extract B after the first, with its status through
+# B-1 (or New) and through B.
+STATUS_TRANSITIONS_SQL = """
+WITH staged AS (SELECT DISTINCT * FROM opp_staging),
+accepted AS (
+  SELECT LoadBatch FROM staged GROUP BY LoadBatch HAVING count(*) = count(DISTINCT OpportunityID)
+),
+versions AS (
+  SELECT OpportunityID, LoadBatch,
+         CAST(CASE WHEN StartDate IS NOT NULL THEN 4 WHEN SoldDate IS NOT NULL THEN 3
+                   WHEN ClosedLostDate IS NOT NULL THEN 2 ELSE 1 END AS BIGINT) AS s
+  FROM staged WHERE LoadBatch IN (SELECT LoadBatch FROM accepted)
+),
+origins AS (SELECT LoadBatch AS b FROM accepted WHERE LoadBatch > (SELECT min(LoadBatch) FROM accepted)),
+pairs AS (
+  SELECT o.b, v.OpportunityID, arg_max(v.s, v.LoadBatch) AS to_s,
+         arg_max(v.s, v.LoadBatch) FILTER (WHERE v.LoadBatch < o.b) AS from_s
+  FROM origins o JOIN versions v ON v.LoadBatch <= o.b
+  GROUP BY o.b, v.OpportunityID
+),
+names AS (SELECT DISTINCT MemberKey, MemberName FROM dim_members WHERE Dimension = 'Status')
+SELECT p.b AS LoadBatch, coalesce(f.MemberName, 'New') AS FromStatus, t.MemberName AS ToStatus,
+       CAST(count(*) AS BIGINT) AS Deals
+FROM pairs p
+LEFT JOIN names f ON f.MemberKey = p.from_s
+LEFT JOIN names t ON t.MemberKey = p.to_s
+GROUP BY p.b, coalesce(f.MemberName, 'New'), t.MemberName
+"""

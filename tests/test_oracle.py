@@ -44,6 +44,7 @@ STATEMENTS = {
     "report_actuals": reports.REPORT_ACTUALS_SQL,
     "deal_change_history": fact.DEAL_CHANGE_HISTORY_SQL,
     "upsert_extract": fact.UPSERT_EXTRACT_SQL,
+    "status_transitions": fact.STATUS_TRANSITIONS_SQL,
 }
 
 
