@@ -343,3 +343,11 @@ RANK_MATCHES_SQL = (
     + "SELECT OpportunityID, OutcomeName, GranularityLevel, CAST(MatchRank AS INTEGER) AS MatchRank, "
     + "OutcomeEstimate, ObservationCount FROM matches"
 )
+
+# DuckDB statement of the live-pipeline option: the job results without Current
+# rows that are lost, finished or otherwise out of the live pipeline.
+LIVE_JOBS_ONLY_SQL = MODEL_PREFIX + MATCH_CTES + """
+SELECT j.OpportunityID, j.DatasetType, j.EstimatedNetFees, j.EstimatedStartDate
+FROM jobs j JOIN fact f USING (OpportunityID)
+WHERE j.DatasetType = 'Test' OR f.StatusKey IN (1, 3) OR (f.StatusKey = 4 AND f.Pct100CompleteDate IS NULL)
+"""

@@ -45,6 +45,8 @@ STATEMENTS = {
     "deal_change_history": fact.DEAL_CHANGE_HISTORY_SQL,
     "upsert_extract": fact.UPSERT_EXTRACT_SQL,
     "status_transitions": fact.STATUS_TRANSITIONS_SQL,
+    "table_counts": quality.TABLE_COUNTS_SQL,
+    "live_jobs_only": scoring.LIVE_JOBS_ONLY_SQL,
 }
 
 
