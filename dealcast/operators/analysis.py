@@ -21,7 +21,7 @@ from dealcast.operators.extracts import accepted_rows
 from dealcast.operators.fact import build_fact, derive_fact
 from dealcast.operators.monthly import monthly_forecast
 from dealcast.operators.scoring import eligibility, job_estimates, match_column, matched_candidates
-from dealcast.operators.segments import WINDOW_BOUND_COLUMNS, fit_segments, training_set
+from dealcast.operators.segments import FIT_SEGMENTS_SQL, WINDOW_BOUND_COLUMNS, fit_segments, training_set
 
 DEFAULT_THRESHOLDS = (5, 10, 20, 30, 50, 100)
 
@@ -260,3 +260,30 @@ def approx_error_quantiles(test_rows: DataFrame, accuracy: int = 10_000) -> Data
         "N",
         *[F.col("q").getItem(i).alias(name) for i, name in enumerate(("Q25", "Q50", "Q75", "Q90"))],
     )
+
+
+# DuckDB statement of the segment drift between the default model (as of
+# 2026-11-15: training 2024-10-31 to 2026-03-31) and the model as of 2026-05-15
+# (training 2024-04-30 to 2025-09-30), both over the fact of all extracts.
+_OLDER_FIT_SEGMENTS_SQL = FIT_SEGMENTS_SQL.replace(
+    "DATE '2024-10-31' AND DATE '2026-03-31'", "DATE '2024-04-30' AND DATE '2025-09-30'"
+)
+SEGMENT_DRIFT_SQL = f"""
+WITH old AS ({_OLDER_FIT_SEGMENTS_SQL}),
+new AS ({FIT_SEGMENTS_SQL})
+SELECT coalesce(n.OutcomeName, o.OutcomeName) AS OutcomeName, coalesce(n.StatusKey, o.StatusKey) AS StatusKey,
+       coalesce(n.GranularityLevel, o.GranularityLevel) AS GranularityLevel,
+       coalesce(n.ServiceLineKey, o.ServiceLineKey) AS ServiceLineKey,
+       coalesce(n.ClientTypeKey, o.ClientTypeKey) AS ClientTypeKey,
+       coalesce(n.IndustryKey, o.IndustryKey) AS IndustryKey,
+       coalesce(n.NewVsExistingKey, o.NewVsExistingKey) AS NewVsExistingKey,
+       coalesce(n.LeadSourceKey, o.LeadSourceKey) AS LeadSourceKey,
+       o.OutcomeEstimate AS OldEstimate, n.OutcomeEstimate AS NewEstimate,
+       o.ObservationCount AS OldCount, n.ObservationCount AS NewCount,
+       CAST(n.OutcomeEstimate - o.OutcomeEstimate AS DECIMAL(18,6)) AS Change
+FROM old o FULL OUTER JOIN new n
+  ON o.OutcomeName = n.OutcomeName AND o.StatusKey = n.StatusKey AND o.GranularityLevel = n.GranularityLevel
+ AND o.ServiceLineKey IS NOT DISTINCT FROM n.ServiceLineKey AND o.ClientTypeKey IS NOT DISTINCT FROM n.ClientTypeKey
+ AND o.IndustryKey IS NOT DISTINCT FROM n.IndustryKey AND o.NewVsExistingKey IS NOT DISTINCT FROM n.NewVsExistingKey
+ AND o.LeadSourceKey IS NOT DISTINCT FROM n.LeadSourceKey
+"""

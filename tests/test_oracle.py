@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_same, sf_dir
 from dealcast import queries as q
-from dealcast.operators import backtest, dimensions, extracts, fact, measures, monthly, quality, reports, scoring, segments, summary
+from dealcast.operators import analysis, backtest, dimensions, extracts, fact, measures, monthly, quality, reports, scoring, segments, summary
 
 STATEMENTS = {
     "build_fact": fact.BUILD_FACT_SQL,
@@ -47,6 +47,7 @@ STATEMENTS = {
     "status_transitions": fact.STATUS_TRANSITIONS_SQL,
     "table_counts": quality.TABLE_COUNTS_SQL,
     "live_jobs_only": scoring.LIVE_JOBS_ONLY_SQL,
+    "segment_drift": analysis.SEGMENT_DRIFT_SQL,
 }
 
 
