@@ -202,3 +202,18 @@ LEFT JOIN (SELECT DISTINCT MemberKey, MemberName FROM dim_members WHERE Dimensio
   ON d.MemberKey = f.ServiceLineKey
 GROUP BY d.MemberName
 """
+
+# Win calibration by the level of the WinPct segment actually used.
+CALIBRATION_BY_LEVEL_SQL = _BACKTEST_PREFIX + """
+SELECT CAST(m.GranularityLevel AS INTEGER) AS GranularityLevel,
+       CAST(sum(t.PredictedValue) AS DECIMAL(38,6)) AS ExpectedWins,
+       CAST(sum(t.ActualValue) AS DECIMAL(38,6)) AS ActualWins,
+       CAST(sum(t.PredictedValue) AS DOUBLE) / nullif(count(*), 0) AS PredictedRate,
+       CAST(sum(t.ActualValue) AS DOUBLE) / nullif(count(*), 0) AS ActualRate,
+       CAST(sum(t.PredictedValue) AS DOUBLE) / nullif(count(*), 0)
+         - CAST(sum(t.ActualValue) AS DOUBLE) / nullif(count(*), 0) AS Gap
+FROM test_results t
+JOIN matches m ON m.OpportunityID = t.OpportunityID AND m.OutcomeName = 'WinPct' AND m.MatchRank = 1
+WHERE t.OutcomeName = 'WinPct'
+GROUP BY m.GranularityLevel
+"""

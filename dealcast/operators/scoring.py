@@ -351,3 +351,13 @@ SELECT j.OpportunityID, j.DatasetType, j.EstimatedNetFees, j.EstimatedStartDate
 FROM jobs j JOIN fact f USING (OpportunityID)
 WHERE j.DatasetType = 'Test' OR f.StatusKey IN (1, 3) OR (f.StatusKey = 4 AND f.Pct100CompleteDate IS NULL)
 """
+
+# DuckDB statement of the global-fallback option: a level-5 segment qualifies
+# with one observation; everything else is as in the job results.
+GLOBAL_FALLBACK_SQL = MODEL_PREFIX + MATCH_CTES.replace(
+    "AND s.ObservationCount >= 30",
+    "AND (s.ObservationCount >= 30 OR (s.GranularityLevel = 5 AND s.ObservationCount >= 1))",
+) + """
+SELECT OpportunityID, EstimatedWinPct, EstimatedNetFees, EstimatedMarginPct, EstimatedStartDate, DatasetType
+FROM jobs
+"""

@@ -48,6 +48,8 @@ STATEMENTS = {
     "table_counts": quality.TABLE_COUNTS_SQL,
     "live_jobs_only": scoring.LIVE_JOBS_ONLY_SQL,
     "segment_drift": analysis.SEGMENT_DRIFT_SQL,
+    "global_fallback": scoring.GLOBAL_FALLBACK_SQL,
+    "calibration_by_level": reports.CALIBRATION_BY_LEVEL_SQL,
 }
 
 
