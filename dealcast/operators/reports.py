@@ -217,3 +217,29 @@ JOIN matches m ON m.OpportunityID = t.OpportunityID AND m.OutcomeName = 'WinPct'
 WHERE t.OutcomeName = 'WinPct'
 GROUP BY m.GranularityLevel
 """
+
+# Current pipeline value by the label of each job's fee segment (its own keys,
+# with 'All' for the categories the segment drops).
+VALUE_BY_SEGMENT_SQL = MODEL_PREFIX + MATCH_CTES.rstrip() + """,
+labelled AS (
+  SELECT j.*,
+    CASE WHEN s.fee_level IS NOT NULL THEN concat_ws(' | ', st.MemberName,
+      CASE WHEN s.fee_level <= 4 THEN d1.MemberName ELSE 'All' END,
+      CASE WHEN s.fee_level <= 3 THEN d2.MemberName ELSE 'All' END,
+      CASE WHEN s.fee_level <= 2 THEN d3.MemberName ELSE 'All' END,
+      CASE WHEN s.fee_level <= 1 THEN d4.MemberName ELSE 'All' END,
+      CASE WHEN s.fee_level = 0 THEN d5.MemberName ELSE 'All' END) END AS SegmentLabel
+  FROM jobs j JOIN scored s USING (OpportunityID)
+  LEFT JOIN dim_members st ON st.Dimension = 'Status' AND st.MemberKey = s.StatusKey
+  LEFT JOIN dim_members d1 ON d1.Dimension = 'ServiceLine' AND d1.MemberKey = s.ServiceLineKey
+  LEFT JOIN dim_members d2 ON d2.Dimension = 'ClientType' AND d2.MemberKey = s.ClientTypeKey
+  LEFT JOIN dim_members d3 ON d3.Dimension = 'Industry' AND d3.MemberKey = s.IndustryKey
+  LEFT JOIN dim_members d4 ON d4.Dimension = 'NewVsExisting' AND d4.MemberKey = s.NewVsExistingKey
+  LEFT JOIN dim_members d5 ON d5.Dimension = 'LeadSource' AND d5.MemberKey = s.LeadSourceKey
+  WHERE j.DatasetType = 'Current'
+)
+SELECT SegmentLabel, CAST(count(*) AS BIGINT) AS Jobs, CAST(sum(EstimatedNetFees) AS DECIMAL(38,2)) AS Fees,
+       CAST(sum(EstimatedMarginDollars) AS DECIMAL(38,2)) AS Margin,
+       CAST(sum(EstimatedNetFees * EstimatedWinPct) AS DECIMAL(38,6)) AS WeightedFees
+FROM labelled GROUP BY SegmentLabel
+"""

@@ -50,6 +50,7 @@ STATEMENTS = {
     "segment_drift": analysis.SEGMENT_DRIFT_SQL,
     "global_fallback": scoring.GLOBAL_FALLBACK_SQL,
     "calibration_by_level": reports.CALIBRATION_BY_LEVEL_SQL,
+    "value_by_segment": reports.VALUE_BY_SEGMENT_SQL,
 }
 
 
