@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from dealcast.config import BACKTEST_OUTCOMES, DEFAULT_MIN_OBS, BuildConfig
 from dealcast.operators.backtest import backtest_from_matched
 from dealcast.operators.extracts import accepted_rows
-from dealcast.operators.fact import build_fact, derive_fact
-from dealcast.operators.monthly import monthly_forecast
+from dealcast.operators.fact import FACT_CTES, build_fact, derive_fact
+from dealcast.operators.monthly import MONTHLY_FORECAST_SQL, monthly_forecast
 from dealcast.operators.scoring import eligibility, job_estimates, match_column, matched_candidates
 from dealcast.operators.segments import FIT_SEGMENTS_SQL, WINDOW_BOUND_COLUMNS, fit_segments, training_set
 
@@ -221,13 +221,16 @@ def forecast_vs_actual(
     extract_date: dt.date,
     origin: int,
     min_obs: int = DEFAULT_MIN_OBS,
+    stage_root: str | None = None,
 ) -> DataFrame:
     """The monthly forecast made after extract ``origin`` against the starts seen by the latest extract.
 
-    Only months after the origin extract's month are compared.
+    Only months after the origin extract's month are compared. With
+    ``stage_root`` the fact as of the origin, which training and scoring both
+    read, is written there once and read back.
     """
     cfg = BuildConfig(as_of=extract_date + dt.timedelta(days=1), min_obs=min_obs)
-    past = build_fact(extracts, dims, origin)
+    past = written(build_fact(extracts, dims, origin), None if stage_root is None else f"{stage_root.rstrip('/')}/fact")
     segs = fit_segments(training_set(past, cfg.windows), dims)
     forecast = monthly_forecast(job_estimates(matched_candidates(past, segs, dims, cfg), cfg)).select(
         "PeriodMonth",
@@ -287,3 +290,28 @@ FROM old o FULL OUTER JOIN new n
  AND o.IndustryKey IS NOT DISTINCT FROM n.IndustryKey AND o.NewVsExistingKey IS NOT DISTINCT FROM n.NewVsExistingKey
  AND o.LeadSourceKey IS NOT DISTINCT FROM n.LeadSourceKey
 """
+
+# DuckDB statement of the forecast made after extract 12 (dated 2026-04-30, so as
+# of 2026-05-01: training 2024-04-30 to 2025-09-30, test 2025-10-30 to 2026-03-30,
+# extracts 1 to 12) against the starts seen in the fact of all extracts.
+_ORIGIN_FORECAST_SQL = (
+    MONTHLY_FORECAST_SQL.replace(
+        "SELECT DISTINCT * FROM opp_staging)", "SELECT DISTINCT * FROM opp_staging WHERE LoadBatch <= 12)", 1
+    )
+    .replace("DATE '2024-10-31' AND DATE '2026-03-31'", "DATE '2024-04-30' AND DATE '2025-09-30'")
+    .replace("DATE '2026-04-30' AND DATE '2026-09-30'", "DATE '2025-10-30' AND DATE '2026-03-30'")
+)
+FORECAST_VS_ACTUAL_SQL = f"""
+WITH forecast AS ({_ORIGIN_FORECAST_SQL}),
+actual AS (
+  WITH {FACT_CTES}
+  SELECT CAST(date_trunc('month', StartDate) AS DATE) AS PeriodMonth, count(*) AS ActualJobs,
+         CAST(sum(NetFees) AS DECIMAL(38,2)) AS ActualFees
+  FROM fact WHERE StartDate IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(f.PeriodMonth, a.PeriodMonth) AS PeriodMonth, f.EstimatedJobCount AS ForecastJobs,
+       CAST(a.ActualJobs AS BIGINT) AS ActualJobs, CAST(f.EstimatedNetFees AS DECIMAL(38,2)) AS ForecastFees,
+       a.ActualFees, CAST(f.EstimatedNetFees - a.ActualFees AS DECIMAL(38,2)) AS FeeError
+FROM forecast f FULL OUTER JOIN actual a ON f.PeriodMonth = a.PeriodMonth
+WHERE coalesce(f.PeriodMonth, a.PeriodMonth) > DATE '2026-04-01'
+"""

@@ -352,7 +352,9 @@ def forecast_vs_actual(spark: SparkSession, root: str, origin: int = 12, min_obs
     row = s.inputs.batches.filter(F.col("LoadBatch") == F.lit(origin)).select("ExtractDate").first()
     if row is None:
         raise ValueError(f"no extract {origin} in the calendar")
-    return analysis.forecast_vs_actual(s.inputs.extracts, s.dims, row["ExtractDate"], origin, min_obs)
+    return analysis.forecast_vs_actual(
+        s.inputs.extracts, s.dims, row["ExtractDate"], origin, min_obs, _build_root(spark, "forecast")
+    )
 
 
 

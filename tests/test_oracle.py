@@ -51,6 +51,7 @@ STATEMENTS = {
     "global_fallback": scoring.GLOBAL_FALLBACK_SQL,
     "calibration_by_level": reports.CALIBRATION_BY_LEVEL_SQL,
     "value_by_segment": reports.VALUE_BY_SEGMENT_SQL,
+    "forecast_vs_actual": analysis.FORECAST_VS_ACTUAL_SQL,
 }
 
 
