@@ -221,3 +221,6 @@ SELECT m.Dimension, m.RawText, COALESCE(m.key, u.unknown_key) AS MemberKey,
        COALESCE(m.key, u.unknown_key) = u.unknown_key AS IsUnknown, CAST(m.n AS BIGINT) AS RowCount
 FROM matched m JOIN unknown u USING (Dimension)
 """
+
+# DuckDB statement of seeding into an empty store: every member once.
+SEED_DIMENSIONS_SQL = "SELECT DISTINCT Dimension, MemberKey, MemberName, Description FROM dim_members"

@@ -243,3 +243,25 @@ SELECT SegmentLabel, CAST(count(*) AS BIGINT) AS Jobs, CAST(sum(EstimatedNetFees
        CAST(sum(EstimatedNetFees * EstimatedWinPct) AS DECIMAL(38,6)) AS WeightedFees
 FROM labelled GROUP BY SegmentLabel
 """
+
+_JOB_NAMES = """
+job_names AS (
+  SELECT j.*, st.MemberName AS StatusName, sl.MemberName AS ServiceLineName
+  FROM jobs j JOIN fact f USING (OpportunityID)
+  LEFT JOIN dim_members st ON st.Dimension = 'Status' AND st.MemberKey = f.StatusKey
+  LEFT JOIN dim_members sl ON sl.Dimension = 'ServiceLine' AND sl.MemberKey = f.ServiceLineKey
+)
+"""
+
+# Per-job estimates with the fact's status and service-line names, no slicers.
+REPORT_JOBS_SQL = MODEL_PREFIX + MATCH_CTES.rstrip() + "," + _JOB_NAMES + """
+SELECT OpportunityID, StatusName, ServiceLineName, DatasetType, EstimatedWinPct, EstimatedNetFees,
+       EstimatedMarginDollars, EstimatedStartDate
+FROM job_names
+"""
+
+# Job results of Tax deals (the default slicer), one row per deal.
+SLICE_BY_SQL = MODEL_PREFIX + MATCH_CTES.rstrip() + "," + _JOB_NAMES + """
+SELECT OpportunityID, CAST(count(*) AS BIGINT) AS RowCount FROM job_names
+WHERE ServiceLineName = 'Tax' GROUP BY OpportunityID
+"""

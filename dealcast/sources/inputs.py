@@ -71,3 +71,11 @@ def replace_staging(df: DataFrame, path: str) -> str:
     """Store ``df`` as the staging table at ``path``; each load replaces the last."""
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+# DuckDB statement of loading extract 1 as the staging table, repeats included.
+LOAD_STAGING_SQL = """
+SELECT OpportunityID, ServiceLine, ClientType, Industry, NewVsExisting, LeadSource, CreatedDate, SoldDate,
+       ClosedLostDate, StartDate, Pct50CompleteDate, Pct100CompleteDate, NetFees, MarginPct, LoadTimestamp
+FROM opp_staging WHERE LoadBatch = 1
+"""

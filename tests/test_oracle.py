@@ -11,7 +11,21 @@ import pytest
 
 from conftest import assert_same, sf_dir
 from dealcast import queries as q
-from dealcast.operators import analysis, backtest, dimensions, extracts, fact, measures, monthly, quality, reports, scoring, segments, summary
+from dealcast.operators import (
+    analysis,
+    backtest,
+    dimensions,
+    extracts,
+    fact,
+    measures,
+    monthly,
+    quality,
+    reports,
+    scoring,
+    segments,
+    summary,
+)
+from dealcast.sources import inputs
 
 STATEMENTS = {
     "build_fact": fact.BUILD_FACT_SQL,
@@ -52,6 +66,10 @@ STATEMENTS = {
     "calibration_by_level": reports.CALIBRATION_BY_LEVEL_SQL,
     "value_by_segment": reports.VALUE_BY_SEGMENT_SQL,
     "forecast_vs_actual": analysis.FORECAST_VS_ACTUAL_SQL,
+    "seed_dimensions": dimensions.SEED_DIMENSIONS_SQL,
+    "load_staging": inputs.LOAD_STAGING_SQL,
+    "report_jobs": reports.REPORT_JOBS_SQL,
+    "slice_by": reports.SLICE_BY_SQL,
 }
 
 
