@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,10 @@ def test_a_restarted_build_ends_as_an_uninterrupted_one(spark, sf001):
     restarted = q.restart_build(spark, sf001, stop_at="monthly")
     assert spark_rows(restarted) == spark_rows(whole)
     assert restarted.first()["Status"] == "Success"
+
+
+def test_the_streamed_pipeline_ends_as_the_batch_pipeline(spark, sf001):
+    """After the last extract (dated 2026-10-31) the stream's pipeline is the build as of the next day."""
+    streamed = spark_rows(q.stream_monthly_forecast(spark, sf001))
+    batch = spark_rows(q.stages(spark, sf001, as_of=dt.date(2026, 11, 1)).monthly)
+    assert streamed and streamed == batch
