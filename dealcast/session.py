@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -61,12 +62,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def ensure_shared_dir(spark: SparkSession) -> str:
-    """``shared_dir``, or, only when the session names none (a local run), a new local folder."""
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        return shared_dir(spark)
-    path = tempfile.mkdtemp(prefix="dealcast-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    """``shared_dir``; a local session that names none gets a new folder of its own.
+
+    On a cluster every executor has its own disk, so there the setting is required.
+    """
+    named = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not named and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="dealcast-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return shared_dir(spark)
 
 
