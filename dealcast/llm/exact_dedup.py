@@ -1,6 +1,6 @@
 """Exact duplicates by a distributed sort of the texts.
 
-Spark samples splitters, deals the rows out by ranges of (text, id) and sorts each
+Spark samples splitters, deals the rows out by ranges of content and id and sorts each
 range externally. Equal texts then lie side by side, also when a group of copies
 is so large that it covers several ranges, and comparing neighbours finds them.
 """
@@ -139,10 +139,13 @@ def exact_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         raise ValueError(f"keep must be smallest or largest, not {keep!r}")
     by_id = F.col("doc_id").desc_nulls_last() if keep == "largest" else F.col("doc_id").asc_nulls_last()
     texts = docs.select(docs["doc_id"], F.coalesce(docs["text"], F.lit("")).alias("text"))
+    # The start of a text and its digest order texts as their whole bytes would group them,
+    # and keep the sampled splitters short.
+    content = (F.left("text", F.lit(32)), F.col("text_sha256"), by_id)
     runs = staged(
-        texts.repartitionByRange("text", by_id)
-        .sortWithinPartitions("text", by_id)
-        .withColumn("text_sha256", F.sha2("text", 256))
+        texts.withColumn("text_sha256", F.sha2("text", 256))
+        .repartitionByRange(*content)
+        .sortWithinPartitions(*content)
         .mapInArrow(_runs, RUNS_SCHEMA),
         "exact-runs",
     )
