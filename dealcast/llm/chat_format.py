@@ -104,7 +104,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     filled = [F.coalesce(turns[c], F.lit("")).alias(c) for c in ("role", "text")]
     return (
         turns.select(turns["conv_id"], turns["turn"], *filled)
-        .repartitionByRange(*order)
+        .repartitionByRange("conv_id", "turn")
         .sortWithinPartitions(*order)
         .mapInArrow(_format, PART_SCHEMA)
     )
