@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dealcast.config import HIERARCHY, KEY_COLUMNS, NAME_COLUMNS, TIMING_OUTCOMES, BuildConfig
 from dealcast.operators.dimensions import decode_names
-from dealcast.operators.scoring import MATCH_CTES, MODEL_PREFIX, match_column, matched_candidates
+from dealcast.operators.scoring import match_column, matched_candidates
 from dealcast.operators.summary import segment_label
 from dealcast.schemas import TEST_RESULTS
 
@@ -34,7 +34,7 @@ def error_columns(pred: Column, actual: Column) -> list[Column]:
         F.abs(err).cast("decimal(18,6)").alias("AbsoluteError"),
         (err * err).cast("decimal(38,6)").alias("SquaredError"),
         F.when(actual != 0, (err.cast("decimal(38,6)") / actual.cast("decimal(38,6)")))
-        .try_cast("decimal(18,6)")
+        .cast("decimal(18,6)")
         .alias("PercentageError"),
     ]
 
@@ -139,75 +139,3 @@ def backtest_timing(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg:
 def test_results_key(df: DataFrame) -> DataFrame:
     """Add a unique TestResultKey without a global sort (partition id and offset)."""
     return df.withColumn("TestResultKey", F.monotonically_increasing_id())
-
-
-
-# DuckDB statement of the test results at the default parameters. Errors are
-# computed on integer millionths and rounded half-up, as decimals round.
-BACKTEST_CTES = """
-test_named AS (
-  SELECT t.*,
-    CASE WHEN fee_level IS NOT NULL THEN st.MemberName END AS StatusName,
-    CASE WHEN fee_level IS NULL THEN NULL WHEN fee_level <= 4 THEN d1.MemberName ELSE 'All' END AS n1,
-    CASE WHEN fee_level IS NULL THEN NULL WHEN fee_level <= 3 THEN d2.MemberName ELSE 'All' END AS n2,
-    CASE WHEN fee_level IS NULL THEN NULL WHEN fee_level <= 2 THEN d3.MemberName ELSE 'All' END AS n3,
-    CASE WHEN fee_level IS NULL THEN NULL WHEN fee_level <= 1 THEN d4.MemberName ELSE 'All' END AS n4,
-    CASE WHEN fee_level IS NULL THEN NULL WHEN fee_level = 0 THEN d5.MemberName ELSE 'All' END AS n5
-  FROM scored t
-  LEFT JOIN dim_members st ON st.Dimension = 'Status' AND st.MemberKey = t.StatusKey
-  LEFT JOIN dim_members d1 ON d1.Dimension = 'ServiceLine' AND d1.MemberKey = t.ServiceLineKey
-  LEFT JOIN dim_members d2 ON d2.Dimension = 'ClientType' AND d2.MemberKey = t.ClientTypeKey
-  LEFT JOIN dim_members d3 ON d3.Dimension = 'Industry' AND d3.MemberKey = t.IndustryKey
-  LEFT JOIN dim_members d4 ON d4.Dimension = 'NewVsExisting' AND d4.MemberKey = t.NewVsExistingKey
-  LEFT JOIN dim_members d5 ON d5.Dimension = 'LeadSource' AND d5.MemberKey = t.LeadSourceKey
-  WHERE t.DatasetType = 'Test'
-),
-test_pairs AS (
-  SELECT OpportunityID, 'WinPct' AS OutcomeName, CAST(CAST(win AS DECIMAL(10,6)) AS DECIMAL(18,6)) AS p,
-         CAST(CASE WHEN SoldDate IS NOT NULL THEN 1 ELSE 0 END AS DECIMAL(18,6)) AS a,
-         fee_level, StatusName, n1, n2, n3, n4, n5 FROM test_named
-  UNION ALL
-  SELECT OpportunityID, 'NetFees', CAST(fees AS DECIMAL(18,6)), CAST(NetFees AS DECIMAL(18,6)),
-         fee_level, StatusName, n1, n2, n3, n4, n5 FROM test_named
-  UNION ALL
-  SELECT OpportunityID, 'MarginPct', CAST(margin AS DECIMAL(18,6)), CAST(MarginPct AS DECIMAL(18,6)),
-         fee_level, StatusName, n1, n2, n3, n4, n5 FROM test_named
-),
-test_micro AS (
-  SELECT *, CAST(CAST(p AS DECIMAL(38,6)) * 1000000 AS HUGEINT) - CAST(CAST(a AS DECIMAL(38,6)) * 1000000 AS HUGEINT) AS e,
-         CAST(CAST(a AS DECIMAL(38,6)) * 1000000 AS HUGEINT) AS am
-  FROM test_pairs WHERE p IS NOT NULL AND a IS NOT NULL
-),
-test_results AS (
-  SELECT OpportunityID, OutcomeName, p AS PredictedValue, a AS ActualValue,
-    CAST(p - a AS DECIMAL(18,6)) AS Error,
-    CAST(abs(p - a) AS DECIMAL(18,6)) AS AbsoluteError,
-    CAST(CAST((e * e + 500000) // 1000000 AS DECIMAL(30,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(38,6))
-      AS SquaredError,
-    CASE WHEN am <> 0 THEN
-      CAST(CAST(sign(e) * sign(am) * ((2 * abs(e) * 1000000 + abs(am)) // (2 * abs(am))) AS DECIMAL(30,0))
-           * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(18,6)) END AS PercentageError,
-    CAST(fee_level AS INTEGER) AS GranularityLevel, StatusName,
-    CASE WHEN fee_level IS NOT NULL THEN concat_ws(' | ', StatusName, n1, n2, n3, n4, n5) END AS SegmentLabel
-  FROM test_micro
-)
-"""
-
-BACKTEST_SQL = MODEL_PREFIX + MATCH_CTES.rstrip() + "," + BACKTEST_CTES + "SELECT * FROM test_results"
-
-ERROR_METRICS_SQL = (
-    MODEL_PREFIX + MATCH_CTES.rstrip() + "," + BACKTEST_CTES
-    + "SELECT OutcomeName, CAST(sum(SquaredError) AS DECIMAL(38,6)) AS SSE, avg(CAST(SquaredError AS DOUBLE)) AS MSE, "
-    + "sqrt(avg(CAST(SquaredError AS DOUBLE))) AS RMSE, avg(CAST(AbsoluteError AS DOUBLE)) AS MAE, "
-    + "avg(abs(CAST(PercentageError AS DOUBLE))) AS MAPE, avg(CAST(Error AS DOUBLE)) AS Bias, "
-    + "CAST(count(*) AS BIGINT) AS N FROM test_results GROUP BY OutcomeName"
-)
-
-WIN_CALIBRATION_SQL = (
-    MODEL_PREFIX + MATCH_CTES.rstrip() + "," + BACKTEST_CTES
-    + "SELECT CAST(sum(PredictedValue) AS DECIMAL(38,6)) AS ExpectedWins, CAST(sum(ActualValue) AS DECIMAL(38,6)) "
-    + "AS ActualWins, CAST(sum(PredictedValue) AS DOUBLE) / nullif(count(*), 0) AS PredictedRate, "
-    + "CAST(sum(ActualValue) AS DOUBLE) / nullif(count(*), 0) AS ActualRate, "
-    + "CAST(sum(PredictedValue) AS DOUBLE) / nullif(count(*), 0) - CAST(sum(ActualValue) AS DOUBLE) / nullif(count(*), 0) "
-    + "AS Gap FROM test_results WHERE OutcomeName = 'WinPct'"
-)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dealcast.config import NAME_COLUMNS
 from dealcast.operators.dimensions import decode_names
-from dealcast.operators.scoring import MATCH_CTES, MODEL_PREFIX
 
 Filters = Mapping[str, Sequence]
 DIMENSION_FILTERS = ("StatusName",) + NAME_COLUMNS
@@ -149,17 +148,3 @@ def training_coverage(summary: DataFrame, filters: Filters | None = None) -> Dat
         F.lit(1).alias("_k"),
     )
     return a.join(b, "_k").select("SegmentRows", "DroppedRows", "MeanObservations", "DistinctLabels", "DroppedLabels")
-
-
-# DuckDB statement of the scored-job value measures without slicers, over the
-# raw input tables (the job results are the scoring statement's ``jobs``).
-SCORED_JOB_VALUE_SQL = MODEL_PREFIX + MATCH_CTES + """
-SELECT
-  CAST(count(*) FILTER (WHERE DatasetType = 'Current') AS BIGINT) AS CurrentJobs,
-  CAST(sum(EstimatedNetFees) FILTER (WHERE DatasetType = 'Current') AS DECIMAL(38,2)) AS CurrentFees,
-  CAST(sum(EstimatedMarginDollars) FILTER (WHERE DatasetType = 'Current') AS DECIMAL(38,2)) AS CurrentMargin,
-  CAST(sum(EstimatedNetFees * EstimatedWinPct) FILTER (WHERE DatasetType = 'Current') AS DECIMAL(38,6))
-    AS WeightedFees,
-  CAST(count(*) AS BIGINT) AS AllJobs
-FROM jobs
-"""

@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.operators.scoring import MATCH_CTES
-from dealcast.operators.scoring import MODEL_PREFIX as _SCORE_PREFIX
-
 
 def _offset(date_col: str) -> Column:
     return F.datediff(F.col(date_col), F.col("PeriodMonth"))
@@ -68,35 +65,3 @@ def approx_monthly_medians(jobs: DataFrame, accuracy: int = 10_000) -> DataFrame
         _median_date(F.col("_m50")).alias("MedianPct50Date"),
         _median_date(F.col("_m100")).alias("MedianPct100Date"),
     )
-
-
-# DuckDB statement of the monthly forecast at the default parameters, over
-# the job-results statement; the median is DuckDB's interpolated median.
-MONTHLY_CTES = """
-monthly AS (
-  SELECT date_trunc('month', EstimatedStartDate)::DATE AS PeriodMonth,
-    CAST(count(*) AS BIGINT) AS EstimatedJobCount,
-    CAST(sum(EstimatedNetFees) AS DECIMAL(18,2)) AS EstimatedNetFees,
-    CAST(sum(EstimatedMarginDollars) AS DECIMAL(18,2)) AS EstimatedMarginDollars,
-    CAST(date_trunc('month', EstimatedStartDate)::DATE
-         + CAST(trunc(median(date_diff('day', date_trunc('month', EstimatedStartDate)::DATE, EstimatedPct50Date))) AS INTEGER)
-         AS DATE) AS MedianPct50Date,
-    CAST(date_trunc('month', EstimatedStartDate)::DATE
-         + CAST(trunc(median(date_diff('day', date_trunc('month', EstimatedStartDate)::DATE, EstimatedPct100Date))) AS INTEGER)
-         AS DATE) AS MedianPct100Date
-  FROM jobs
-  WHERE DatasetType = 'Current' AND EstimatedStartDate IS NOT NULL
-  GROUP BY 1
-)
-"""
-
-MONTHLY_FORECAST_SQL = _SCORE_PREFIX + MATCH_CTES.rstrip() + "," + MONTHLY_CTES + "SELECT * FROM monthly"
-
-FORECAST_TOTALS_SQL = (
-    _SCORE_PREFIX + MATCH_CTES.rstrip() + "," + MONTHLY_CTES
-    + "SELECT CAST(sum(EstimatedNetFees) AS DECIMAL(38,2)) AS TotalFees, "
-    + "CAST(sum(EstimatedMarginDollars) AS DECIMAL(38,2)) AS TotalMargin, "
-    + "CAST(sum(EstimatedJobCount) AS BIGINT) AS TotalJobs, "
-    + "CAST(sum(EstimatedMarginDollars) AS DOUBLE) / nullif(CAST(sum(EstimatedNetFees) AS DOUBLE), 0) "
-    + "AS BlendedMarginPct FROM monthly"
-)

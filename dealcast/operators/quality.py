@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealcast.config import HIERARCHY, KEY_COLUMNS
-from dealcast.operators.backtest import BACKTEST_SQL
 from dealcast.operators.dimensions import dims_bounded
-from dealcast.operators.fact import BUILD_FACT_SQL
-from dealcast.operators.monthly import MONTHLY_FORECAST_SQL
-from dealcast.operators.scoring import SCORE_JOBS_SQL
-from dealcast.operators.segments import FIT_SEGMENTS_SQL
-from dealcast.operators.summary import TRAINING_SUMMARY_SQL
 
 
 def orphan_keys(fact: DataFrame, dims: DataFrame, jobs: DataFrame, segments: DataFrame) -> DataFrame:
@@ -99,19 +93,3 @@ SELECT b.RunKey, b.RunTimestamp, b.Status, b.RowsProcessed,
                 AND b.RunKey = (SELECT MAX(RunKey) FROM build_log WHERE Status = 'Success'), FALSE) AS IsLatestSuccess
 FROM build_log b
 """
-
-
-# DuckDB statement of the six output row counts of the default build, counted
-# over each output's own statement.
-_OUTPUT_STATEMENTS = {
-    "fact": BUILD_FACT_SQL,
-    "segments": FIT_SEGMENTS_SQL,
-    "job_results": SCORE_JOBS_SQL,
-    "monthly": MONTHLY_FORECAST_SQL,
-    "training_summary": TRAINING_SUMMARY_SQL,
-    "test_results": BACKTEST_SQL,
-}
-TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS TableName, CAST(count(*) AS BIGINT) AS RowCount FROM ({sql})"
-    for name, sql in _OUTPUT_STATEMENTS.items()
-)

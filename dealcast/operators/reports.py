@@ -7,11 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.operators.backtest import BACKTEST_CTES
 from dealcast.operators.fact import FACT_CTES
 from dealcast.operators.measures import Filters, apply_filters, calibration_columns, slice_by
-from dealcast.operators.monthly import MONTHLY_FORECAST_SQL
-from dealcast.operators.scoring import MATCH_CTES, MODEL_PREFIX
 from dealcast.operators.summary import SEGMENTS_PREFIX, SUMMARY_CTES
 
 SEGMENT_FILTERS = ("OutcomeName", "StatusName", "ServiceLineName")
@@ -152,12 +149,10 @@ def slice_rows(table: DataFrame, named_fact: DataFrame | None, filters: Filters
     return rows.groupBy("OpportunityID").agg(F.count(F.lit(1)).cast("bigint").alias("RowCount"))
 
 
-
 # DuckDB statements of the report datasets at their default parameters, over
 # the raw input tables, composed from the fact, model, scoring, summary and
 # backtest statements; the tests compare each report with them.
 
-_BACKTEST_PREFIX = MODEL_PREFIX + MATCH_CTES.rstrip() + "," + BACKTEST_CTES
 _SUMMARY_PREFIX = SEGMENTS_PREFIX + SUMMARY_CTES
 
 REPORT_SEGMENTS_SQL = _SUMMARY_PREFIX + """
@@ -169,27 +164,6 @@ REPORT_OBSERVATIONS_SQL = _SUMMARY_PREFIX + """
 SELECT SegmentLabel, CAST(sum(ObservationCount) AS BIGINT) AS Observations FROM summary GROUP BY SegmentLabel
 """
 
-REPORT_PREDICTED_VS_ACTUAL_SQL = _BACKTEST_PREFIX + """
-SELECT OpportunityID, PredictedValue, ActualValue, SegmentLabel FROM test_results WHERE OutcomeName = 'NetFees'
-"""
-
-REPORT_ERRORS_BY_SEGMENT_SQL = _BACKTEST_PREFIX + """
-SELECT SegmentLabel, OutcomeName, sqrt(avg(CAST(SquaredError AS DOUBLE))) AS RMSE,
-       avg(CAST(AbsoluteError AS DOUBLE)) AS MAE, avg(abs(CAST(PercentageError AS DOUBLE))) AS MAPE,
-       CAST(count(*) AS BIGINT) AS N
-FROM test_results GROUP BY SegmentLabel, OutcomeName
-"""
-
-REPORT_FEES_BY_SERVICE_LINE_SQL = MODEL_PREFIX + MATCH_CTES + """
-SELECT d.MemberName AS ServiceLineName, CAST(sum(j.EstimatedNetFees) AS DECIMAL(38,2)) AS EstimatedNetFees,
-       CAST(count(*) AS BIGINT) AS Jobs
-FROM jobs j JOIN fact f USING (OpportunityID)
-LEFT JOIN (SELECT DISTINCT MemberKey, MemberName FROM dim_members WHERE Dimension = 'ServiceLine') d
-  ON d.MemberKey = f.ServiceLineKey
-GROUP BY d.MemberName
-"""
-
-REPORT_MONTHLY_SQL = MONTHLY_FORECAST_SQL
 
 REPORT_ACTUALS_SQL = "WITH " + FACT_CTES + """
 SELECT d.MemberName AS GroupValue, CAST(count(*) AS BIGINT) AS Deals,
@@ -202,66 +176,3 @@ LEFT JOIN (SELECT DISTINCT MemberKey, MemberName FROM dim_members WHERE Dimensio
   ON d.MemberKey = f.ServiceLineKey
 GROUP BY d.MemberName
 """
-
-# Win calibration by the level of the WinPct segment actually used.
-CALIBRATION_BY_LEVEL_SQL = _BACKTEST_PREFIX + """
-SELECT CAST(m.GranularityLevel AS INTEGER) AS GranularityLevel,
-       CAST(sum(t.PredictedValue) AS DECIMAL(38,6)) AS ExpectedWins,
-       CAST(sum(t.ActualValue) AS DECIMAL(38,6)) AS ActualWins,
-       CAST(sum(t.PredictedValue) AS DOUBLE) / nullif(count(*), 0) AS PredictedRate,
-       CAST(sum(t.ActualValue) AS DOUBLE) / nullif(count(*), 0) AS ActualRate,
-       CAST(sum(t.PredictedValue) AS DOUBLE) / nullif(count(*), 0)
-         - CAST(sum(t.ActualValue) AS DOUBLE) / nullif(count(*), 0) AS Gap
-FROM test_results t
-JOIN matches m ON m.OpportunityID = t.OpportunityID AND m.OutcomeName = 'WinPct' AND m.MatchRank = 1
-WHERE t.OutcomeName = 'WinPct'
-GROUP BY m.GranularityLevel
-"""
-
-# Current pipeline value by the label of each job's fee segment (its own keys,
-# with 'All' for the categories the segment drops).
-VALUE_BY_SEGMENT_SQL = MODEL_PREFIX + MATCH_CTES.rstrip() + """,
-labelled AS (
-  SELECT j.*,
-    CASE WHEN s.fee_level IS NOT NULL THEN concat_ws(' | ', st.MemberName,
-      CASE WHEN s.fee_level <= 4 THEN d1.MemberName ELSE 'All' END,
-      CASE WHEN s.fee_level <= 3 THEN d2.MemberName ELSE 'All' END,
-      CASE WHEN s.fee_level <= 2 THEN d3.MemberName ELSE 'All' END,
-      CASE WHEN s.fee_level <= 1 THEN d4.MemberName ELSE 'All' END,
-      CASE WHEN s.fee_level = 0 THEN d5.MemberName ELSE 'All' END) END AS SegmentLabel
-  FROM jobs j JOIN scored s USING (OpportunityID)
-  LEFT JOIN dim_members st ON st.Dimension = 'Status' AND st.MemberKey = s.StatusKey
-  LEFT JOIN dim_members d1 ON d1.Dimension = 'ServiceLine' AND d1.MemberKey = s.ServiceLineKey
-  LEFT JOIN dim_members d2 ON d2.Dimension = 'ClientType' AND d2.MemberKey = s.ClientTypeKey
-  LEFT JOIN dim_members d3 ON d3.Dimension = 'Industry' AND d3.MemberKey = s.IndustryKey
-  LEFT JOIN dim_members d4 ON d4.Dimension = 'NewVsExisting' AND d4.MemberKey = s.NewVsExistingKey
-  LEFT JOIN dim_members d5 ON d5.Dimension = 'LeadSource' AND d5.MemberKey = s.LeadSourceKey
-  WHERE j.DatasetType = 'Current'
-)
-SELECT SegmentLabel, CAST(count(*) AS BIGINT) AS Jobs, CAST(sum(EstimatedNetFees) AS DECIMAL(38,2)) AS Fees,
-       CAST(sum(EstimatedMarginDollars) AS DECIMAL(38,2)) AS Margin,
-       CAST(sum(EstimatedNetFees * EstimatedWinPct) AS DECIMAL(38,6)) AS WeightedFees
-FROM labelled GROUP BY SegmentLabel
-"""
-
-_JOB_NAMES = """
-job_names AS (
-  SELECT j.*, st.MemberName AS StatusName, sl.MemberName AS ServiceLineName
-  FROM jobs j JOIN fact f USING (OpportunityID)
-  LEFT JOIN dim_members st ON st.Dimension = 'Status' AND st.MemberKey = f.StatusKey
-  LEFT JOIN dim_members sl ON sl.Dimension = 'ServiceLine' AND sl.MemberKey = f.ServiceLineKey
-)
-"""
-
-# Per-job estimates with the fact's status and service-line names, no slicers.
-REPORT_JOBS_SQL = MODEL_PREFIX + MATCH_CTES.rstrip() + "," + _JOB_NAMES + """
-SELECT OpportunityID, StatusName, ServiceLineName, DatasetType, EstimatedWinPct, EstimatedNetFees,
-       EstimatedMarginDollars, EstimatedStartDate
-FROM job_names
-"""
-
-# Job results of Tax deals (the default slicer), one row per deal.
-SLICE_BY_SQL = MODEL_PREFIX + MATCH_CTES.rstrip() + "," + _JOB_NAMES + """
-SELECT OpportunityID, CAST(count(*) AS BIGINT) AS RowCount FROM job_names
-WHERE ServiceLineName = 'Tax' GROUP BY OpportunityID
-"""

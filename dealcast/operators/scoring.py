@@ -23,11 +23,8 @@ from dealcast.config import (
     STATUS_STARTED,
     BuildConfig,
 )
-from dealcast.operators.fact import FACT_CTES
 from dealcast.operators.segments import (
     LEVELS,
-    SEGMENT_CTES,
-    WINDOW_CTES,
     key_widths,
     match_key,
     model_row_bound,
@@ -275,89 +272,3 @@ def coverage_from_matched(matched: DataFrame, cfg: BuildConfig) -> DataFrame:
     return per.select(
         F.inline("a"), F.when(warn, F.lit("Warning")).otherwise(F.lit("Success")).alias("RunStatus")
     )
-
-
-# DuckDB statement of job results at the default parameters (min_obs 30). It
-# matches segments with a wildcard join (key equal or NULL) and ranks matches
-# by level, an independent route to the same answer as the per-level joins.
-# Segment keys pack outcome, status and the five keys into bits, with widths
-# from the seeded dimensions (3, 3, 3, 2, 4, 2 and 3 bits).
-MATCH_CTES = """
-matches AS (
-  SELECT c.OpportunityID, s.OutcomeName, s.GranularityLevel, s.OutcomeEstimate, s.ObservationCount,
-         row_number() OVER (PARTITION BY c.OpportunityID, s.OutcomeName ORDER BY s.GranularityLevel) AS MatchRank
-  FROM candidates c JOIN segments s
-    ON (s.ServiceLineKey IS NULL OR s.ServiceLineKey = c.ServiceLineKey)
-   AND (s.ClientTypeKey IS NULL OR s.ClientTypeKey = c.ClientTypeKey)
-   AND (s.IndustryKey IS NULL OR s.IndustryKey = c.IndustryKey)
-   AND (s.NewVsExistingKey IS NULL OR s.NewVsExistingKey = c.NewVsExistingKey)
-   AND (s.LeadSourceKey IS NULL OR s.LeadSourceKey = c.LeadSourceKey)
-   AND (s.OutcomeName NOT IN ('NetFees', 'MarginPct') OR s.StatusKey = c.StatusKey)
-   AND s.ObservationCount >= 30
-),
-best AS (
-  SELECT OpportunityID,
-    max(CASE WHEN OutcomeName = 'WinPct' THEN OutcomeEstimate END) AS win,
-    max(CASE WHEN OutcomeName = 'NetFees' THEN OutcomeEstimate END) AS fees,
-    max(CASE WHEN OutcomeName = 'NetFees' THEN GranularityLevel END) AS fee_level,
-    max(CASE WHEN OutcomeName = 'MarginPct' THEN OutcomeEstimate END) AS margin,
-    max(CASE WHEN OutcomeName = 'DaysSellToStart' THEN OutcomeEstimate END) AS lag_start,
-    max(CASE WHEN OutcomeName = 'DaysStartTo50Pct' THEN OutcomeEstimate END) AS lag_half,
-    max(CASE WHEN OutcomeName = 'DaysStartTo100Pct' THEN OutcomeEstimate END) AS lag_full
-  FROM matches WHERE MatchRank = 1 GROUP BY OpportunityID
-),
-scored AS (
-  SELECT c.*, b.win, b.fees, b.fee_level, b.margin, b.lag_start, b.lag_half, b.lag_full
-  FROM candidates c LEFT JOIN best b USING (OpportunityID)
-),
-jobs AS (
-  SELECT OpportunityID,
-    CASE WHEN fee_level IS NOT NULL THEN
-      ((((((2 * 8 + StatusKey) * 8 + CASE WHEN fee_level <= 4 THEN ServiceLineKey ELSE 0 END) * 4
-         + CASE WHEN fee_level <= 3 THEN ClientTypeKey ELSE 0 END) * 16
-         + CASE WHEN fee_level <= 2 THEN IndustryKey ELSE 0 END) * 4
-         + CASE WHEN fee_level <= 1 THEN NewVsExistingKey ELSE 0 END) * 8
-         + CASE WHEN fee_level = 0 THEN LeadSourceKey ELSE 0 END)::BIGINT END AS SegmentKey,
-    CAST(CASE WHEN StatusKey = 1 OR DatasetType = 'Test' THEN win END AS DECIMAL(10,6)) AS EstimatedWinPct,
-    CAST(round(coalesce(CAST(NetFees AS DECIMAL(18,6)), fees), 2) AS DECIMAL(18,2)) AS EstimatedNetFees,
-    CAST(coalesce(CAST(MarginPct AS DECIMAL(18,6)), margin) AS DECIMAL(10,6)) AS EstimatedMarginPct,
-    CAST(round(CAST(coalesce(CAST(NetFees AS DECIMAL(18,6)), fees) AS DECIMAL(38,6))
-               * CAST(coalesce(CAST(MarginPct AS DECIMAL(18,6)), margin) AS DECIMAL(38,6)), 2)
-         AS DECIMAL(18,2)) AS EstimatedMarginDollars,
-    CAST(NULL AS DATE) AS EstimatedSellDate,
-    coalesce(StartDate, CAST(SoldDate + CAST(trunc(CASE WHEN StatusKey = 3 THEN lag_start END) AS INTEGER) AS DATE))
-      AS EstimatedStartDate,
-    CAST(StartDate + CAST(trunc(CASE WHEN StatusKey = 4 THEN lag_half END) AS INTEGER) AS DATE) AS EstimatedPct50Date,
-    CAST(StartDate + CAST(trunc(CASE WHEN StatusKey = 4 THEN lag_full END) AS INTEGER) AS DATE) AS EstimatedPct100Date,
-    DatasetType
-  FROM scored
-)
-"""
-
-MODEL_PREFIX = "WITH " + FACT_CTES.rstrip() + "," + WINDOW_CTES.rstrip() + "," + SEGMENT_CTES.rstrip() + ","
-
-SCORE_JOBS_SQL = MODEL_PREFIX + MATCH_CTES + "SELECT * FROM jobs"
-
-RANK_MATCHES_SQL = (
-    MODEL_PREFIX + MATCH_CTES
-    + "SELECT OpportunityID, OutcomeName, GranularityLevel, CAST(MatchRank AS INTEGER) AS MatchRank, "
-    + "OutcomeEstimate, ObservationCount FROM matches"
-)
-
-# DuckDB statement of the live-pipeline option: the job results without Current
-# rows that are lost, finished or otherwise out of the live pipeline.
-LIVE_JOBS_ONLY_SQL = MODEL_PREFIX + MATCH_CTES + """
-SELECT j.OpportunityID, j.DatasetType, j.EstimatedNetFees, j.EstimatedStartDate
-FROM jobs j JOIN fact f USING (OpportunityID)
-WHERE j.DatasetType = 'Test' OR f.StatusKey IN (1, 3) OR (f.StatusKey = 4 AND f.Pct100CompleteDate IS NULL)
-"""
-
-# DuckDB statement of the global-fallback option: a level-5 segment qualifies
-# with one observation; everything else is as in the job results.
-GLOBAL_FALLBACK_SQL = MODEL_PREFIX + MATCH_CTES.replace(
-    "AND s.ObservationCount >= 30",
-    "AND (s.ObservationCount >= 30 OR (s.GranularityLevel = 5 AND s.ObservationCount >= 1))",
-) + """
-SELECT OpportunityID, EstimatedWinPct, EstimatedNetFees, EstimatedMarginPct, EstimatedStartDate, DatasetType
-FROM jobs
-"""

@@ -256,7 +256,7 @@ def run_build(
         raise
     except Exception as err:
         remove_own_folder(spark, store.run_path(run_key))
-        failed = dict(base, Status="Error", StatusMessage=f"{type(err).__name__}: {err}"[:4000])
+        failed = dict(base, Status="Error", StatusMessage=f"{type(err).__name__}: {err}")
         append_event(spark, store, failed)
         return _result_row(spark, failed)
 

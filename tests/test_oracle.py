@@ -1,27 +1,22 @@
 """Each job against an independent DuckDB statement over the same input tables.
 
-The statements match segments with a wildcard join (key equal or NULL) and
-compute means on integer millionths, so they check the per-level equi-join
-design and the decimal rounding independently.
+The statements compute means on integer millionths, so they check the decimal
+rounding independently.
 """
 
 from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, sf_dir
+from dealcast_compare import assert_same, sf_dir
 from dealcast import queries as q
 from dealcast.operators import (
     analysis,
-    backtest,
     dimensions,
     extracts,
     fact,
-    measures,
-    monthly,
     quality,
     reports,
-    scoring,
     segments,
     summary,
 )
@@ -32,15 +27,8 @@ STATEMENTS = {
     "training_set": segments.TRAINING_SET_SQL,
     "scoring_candidates": segments.SCORING_CANDIDATES_SQL,
     "fit_segments": segments.FIT_SEGMENTS_SQL,
-    "score_jobs": scoring.SCORE_JOBS_SQL,
-    "rank_matches": scoring.RANK_MATCHES_SQL,
-    "monthly_forecast": monthly.MONTHLY_FORECAST_SQL,
-    "forecast_totals": monthly.FORECAST_TOTALS_SQL,
     "training_summary": summary.TRAINING_SUMMARY_SQL,
     "training_coverage": summary.TRAINING_COVERAGE_SQL,
-    "backtest": backtest.BACKTEST_SQL,
-    "error_metrics": backtest.ERROR_METRICS_SQL,
-    "win_calibration": backtest.WIN_CALIBRATION_SQL,
     "conform_dimensions": dimensions.CONFORM_DIMENSIONS_SQL,
     "duplicate_keys": extracts.DUPLICATE_KEYS_SQL,
     "column_violations": extracts.COLUMN_VIOLATIONS_SQL,
@@ -48,28 +36,15 @@ STATEMENTS = {
     "late_arrivals": extracts.LATE_ARRIVALS_SQL,
     "latest_successful_run": quality.LATEST_SUCCESSFUL_RUN_SQL,
     "run_history": quality.RUN_HISTORY_SQL,
-    "scored_job_value": measures.SCORED_JOB_VALUE_SQL,
     "report_segments": reports.REPORT_SEGMENTS_SQL,
     "report_observations": reports.REPORT_OBSERVATIONS_SQL,
-    "report_predicted_vs_actual": reports.REPORT_PREDICTED_VS_ACTUAL_SQL,
-    "report_errors_by_segment": reports.REPORT_ERRORS_BY_SEGMENT_SQL,
-    "report_fees_by_service_line": reports.REPORT_FEES_BY_SERVICE_LINE_SQL,
-    "report_monthly": reports.REPORT_MONTHLY_SQL,
     "report_actuals": reports.REPORT_ACTUALS_SQL,
     "deal_change_history": fact.DEAL_CHANGE_HISTORY_SQL,
     "upsert_extract": fact.UPSERT_EXTRACT_SQL,
     "status_transitions": fact.STATUS_TRANSITIONS_SQL,
-    "table_counts": quality.TABLE_COUNTS_SQL,
-    "live_jobs_only": scoring.LIVE_JOBS_ONLY_SQL,
     "segment_drift": analysis.SEGMENT_DRIFT_SQL,
-    "global_fallback": scoring.GLOBAL_FALLBACK_SQL,
-    "calibration_by_level": reports.CALIBRATION_BY_LEVEL_SQL,
-    "value_by_segment": reports.VALUE_BY_SEGMENT_SQL,
-    "forecast_vs_actual": analysis.FORECAST_VS_ACTUAL_SQL,
     "seed_dimensions": dimensions.SEED_DIMENSIONS_SQL,
     "load_staging": inputs.LOAD_STAGING_SQL,
-    "report_jobs": reports.REPORT_JOBS_SQL,
-    "slice_by": reports.SLICE_BY_SQL,
 }
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from dealcast_compare import spark_rows
 from dealcast import queries as q
 from dealcast.operators import extracts as ex
 from dealcast.operators import fact as factops
