@@ -55,18 +55,25 @@ def stages(spark: SparkSession, root: str, materialize: bool = True, **cfg) -> B
     return BuildStages(Inputs.read(spark, root), BuildConfig(**cfg), stage_root)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as table ``name`` to a fresh folder under the shared folder, and its rows read back."""
+    spark = df.sparkSession
+    path = src.replace_table(df, f"{_build_root(spark, 'tables')}/{name}")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # Loading and the fact ------------------------------------------------------
 
 
 def load_staging(spark: SparkSession, root: str, batch: int = 1) -> DataFrame:
     """One CRM extract, typed as declared, text untouched."""
     configure(spark)
-    return src.load_staging(spark, f"{root.rstrip('/')}/opp_staging.parquet", batch=batch)
+    return _stored(src.load_staging(spark, f"{root.rstrip('/')}/opp_staging.parquet", batch=batch), "opp_staging")
 
 
 def build_fact(spark: SparkSession, root: str) -> DataFrame:
     """The opportunity fact after replaying every accepted extract."""
-    return stages(spark, root, materialize=False).fact
+    return _stored(stages(spark, root, materialize=False).fact, "fact")
 
 
 def conform_dimensions(spark: SparkSession, root: str, lenient: bool = False) -> DataFrame:
@@ -78,7 +85,7 @@ def conform_dimensions(spark: SparkSession, root: str, lenient: bool = False) ->
 def seed_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Dimension members to store when no dimension has rows yet."""
     configure(spark)
-    return dimops.seed_dimensions(src.dim_members(spark, root))
+    return _stored(dimops.seed_dimensions(src.dim_members(spark, root)), "dim_members")
 
 
 def upsert_extract(spark: SparkSession, root: str, batch: int = 10) -> DataFrame:
@@ -114,7 +121,7 @@ def column_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_extracts(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return ex.quarantine_extracts(src.extracts(spark, root), src.load_batches(spark, root))
+    return _stored(ex.quarantine_extracts(src.extracts(spark, root), src.load_batches(spark, root)), "quarantined_extracts")
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -134,11 +141,11 @@ def scoring_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_segments(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root, materialize=False).segments.select(*SEGMENT_COLUMNS)
+    return _stored(stages(spark, root, materialize=False).segments.select(*SEGMENT_COLUMNS), "segments")
 
 
 def score_jobs(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).jobs
+    return _stored(stages(spark, root).jobs, "job_results")
 
 
 def rank_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -147,15 +154,15 @@ def rank_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).monthly
+    return _stored(stages(spark, root).monthly, "monthly")
 
 
 def training_summary(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root, materialize=False).summary.select(*SUMMARY_COLUMNS)
+    return _stored(stages(spark, root, materialize=False).summary.select(*SUMMARY_COLUMNS), "training_summary")
 
 
 def backtest(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root).test_results.select(*BACKTEST_COLUMNS)
+    return _stored(stages(spark, root).test_results.select(*BACKTEST_COLUMNS), "test_results")
 
 
 # Options -----------------------------------------------------------------------

@@ -67,8 +67,8 @@ def load_staging(
     return df.select(*RAW_COLUMNS, "LoadTimestamp")
 
 
-def replace_staging(df: DataFrame, path: str) -> str:
-    """Store ``df`` as the staging table at ``path``; each load replaces the last."""
+def replace_table(df: DataFrame, path: str) -> str:
+    """Store ``df`` as the table at ``path``; each write replaces the last."""
     df.write.mode("overwrite").parquet(path)
     return path
 
