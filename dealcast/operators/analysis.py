@@ -22,6 +22,7 @@ from dealcast.operators.fact import build_fact, derive_fact
 from dealcast.operators.monthly import monthly_forecast
 from dealcast.operators.scoring import eligibility, job_estimates, match_column, matched_candidates
 from dealcast.operators.segments import FIT_SEGMENTS_SQL, WINDOW_BOUND_COLUMNS, fit_segments, training_set
+from dealcast.schemas import FACT_COLUMNS
 
 DEFAULT_THRESHOLDS = (5, 10, 20, 30, 50, 100)
 
@@ -49,24 +50,22 @@ def origin_calendar(batches: DataFrame) -> DataFrame:
 
 
 def facts_per_origin(extracts: DataFrame, dims: DataFrame, batches: DataFrame) -> DataFrame:
-    """The fact as it stood after each extract, one row per (Origin, deal).
+    """The deals each origin trains on or tests, as they stood after its extract, one row per (Origin, deal).
 
     An accepted version of a deal from extract b is the deal's latest row for
-    every origin from b up to (not including) its next accepted version, so
-    each version is expanded over that range of extract numbers. The extract
-    calendar is one row per extract and is broadcast.
+    every origin from b up to (not including) its next accepted version. A version
+    is repeated only for those of them whose windows hold its resolution date. The
+    extract calendar has one row per extract and travels as one broadcast row.
     """
-    rows = accepted_rows(extracts)
-    last = batches.agg(F.max("LoadBatch").alias("_last"))
     nxt = F.lead("LoadBatch").over(Window.partitionBy("OpportunityID").orderBy("LoadBatch"))
-    versions = rows.withColumn("_next", nxt).join(F.broadcast(last), how="inner")
-    upto = F.coalesce(F.col("_next") - 1, F.col("_last"))
-    expanded = versions.filter(F.col("LoadBatch") <= upto).withColumn(
-        "Origin", F.explode(F.sequence(F.col("LoadBatch"), upto))
-    ).drop("_next", "_last", "LoadBatch")
-    cal = F.broadcast(origin_calendar(batches))
-    per_origin = expanded.join(cal, "Origin")
-    return derive_fact(per_origin, dims, keep=("Origin",) + WINDOW_BOUND_COLUMNS)
+    versions = derive_fact(accepted_rows(extracts).withColumn("_next", nxt), dims, keep=("LoadBatch", "_next"))
+    calendar = origin_calendar(batches).agg(F.collect_list(F.struct("*")).alias("_origins"))
+
+    def uses(origin: Column) -> Column:
+        latest = (origin["Origin"] >= F.col("LoadBatch")) & (F.col("_next").isNull() | (origin["Origin"] < F.col("_next")))
+        return latest & F.col("ResolutionDate").between(origin["TrainingStart"], origin["TestEnd"])
+
+    return versions.join(F.broadcast(calendar)).select(F.inline(F.filter("_origins", uses)), *FACT_COLUMNS)
 
 
 def _error_summary(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -104,12 +103,7 @@ def rolling_origin_backtest(
     every join key. With ``stage_root`` (a folder under the shared checkpoint
     folder) the per-origin fact and model are written there once and read back.
     """
-    # A backtest learns from the training window and scores the test window;
-    # rows resolved elsewhere (or unresolved) would only become Current rows
-    # that no backtest row uses, so each origin keeps just its two windows.
-    fact = facts_per_origin(extracts, dims, batches).filter(
-        F.col("ResolutionDate").between(F.col("TrainingStart"), F.col("TestEnd"))
-    )
+    fact = facts_per_origin(extracts, dims, batches)
     fact = written(fact, None if stage_root is None else f"{stage_root.rstrip('/')}/fact")
     train = training_set(fact, None)
     origins = batches.select(F.col("LoadBatch").alias("Origin"))

@@ -134,8 +134,3 @@ def backtest_timing(fact: DataFrame, segments: DataFrame, dims: DataFrame, cfg:
         "PercentageError",
         F.col("OutcomeLevel").alias("GranularityLevel"),
     )
-
-
-def test_results_key(df: DataFrame) -> DataFrame:
-    """Add a unique TestResultKey without a global sort (partition id and offset)."""
-    return df.withColumn("TestResultKey", F.monotonically_increasing_id())

@@ -88,15 +88,6 @@ def _normalise(text: Column, lenient: bool) -> Column:
     return F.lower(F.rtrim(text)) if lenient else text
 
 
-def member_names(dims: DataFrame, dimension: str) -> DataFrame:
-    """(key, name) of one dimension, one row per key."""
-    return (
-        dims.filter(F.col("Dimension") == F.lit(dimension))
-        .groupBy("MemberKey")
-        .agg(F.min("MemberName").alias("MemberName"), F.min("Description").alias("Description"))
-    )
-
-
 def conform_keys(df: DataFrame, dims: DataFrame, lenient: bool = False) -> DataFrame:
     """Replace the five category texts of ``df`` with their dimension keys.
 

@@ -18,8 +18,12 @@ ROW_COLUMNS = RAW_COLUMNS + ("LoadTimestamp", "LoadBatch")
 
 
 def distinct_rows(extracts: DataFrame) -> DataFrame:
-    """Identical rows of one extract count once."""
-    return extracts.select(*ROW_COLUMNS).dropDuplicates()
+    """Identical rows of one extract count once.
+
+    Rows are dealt out by deal first. Removing repeats, counting ids per extract and
+    taking each deal's latest version all work on that layout, so whole rows move once.
+    """
+    return extracts.select(*ROW_COLUMNS).repartition("OpportunityID").dropDuplicates()
 
 
 def repeated_ids(extracts: DataFrame) -> DataFrame:

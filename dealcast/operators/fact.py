@@ -68,6 +68,19 @@ def upsert(target: DataFrame, source: DataFrame, key: str = "OpportunityID") ->
     return target.join(source.select(key), key, "left_anti").unionByName(source)
 
 
+def merge_extract(target: DataFrame, source_rows: DataFrame, dims: DataFrame, path: str) -> DataFrame:
+    """Merge an extract's distinct rows into the fact ``target`` and return the one-row outcome.
+
+    The merged fact is stored as a new table at ``path``. A refused merge stores
+    nothing, so ``target`` stays the fact.
+    """
+    report = merge_report(target, source_rows)
+    outcome = report.first()
+    if outcome["Status"] == "Success":
+        upsert(target, derive_fact(source_rows, dims)).write.mode("errorifexists").parquet(path)
+    return target.sparkSession.createDataFrame([outcome], report.schema)
+
+
 def merge_report(target: DataFrame, source_rows: DataFrame) -> DataFrame:
     """The one-row outcome of merging an extract's distinct rows into ``target``.
 

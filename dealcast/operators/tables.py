@@ -17,14 +17,15 @@ COLUMN_DEFAULTS = {
     "Cat5Dropped": False,
 }
 
-# Column order used to lay out each published table for its readers.
+# Column order used to lay out each published table for its readers. Many deals have no
+# date yet; their ids split them over several files.
 CLUSTER_COLUMNS = {
     "monthly": ("PeriodMonth",),
-    "job_results": ("DatasetType", "EstimatedStartDate"),
+    "job_results": ("DatasetType", "EstimatedStartDate", "OpportunityID"),
     "segments": ("OutcomeName", "StatusKey", "GranularityLevel", "ServiceLineKey", "ClientTypeKey"),
     "training_summary": ("OutcomeName", "GranularityLevel"),
     "test_results": ("OutcomeName",),
-    "fact": ("ResolutionDate",),
+    "fact": ("ResolutionDate", "OpportunityID"),
 }
 
 
@@ -42,6 +43,15 @@ def evolve_schema(df: DataFrame, schema: T.StructType, defaults: dict | None = N
     return out.select(*[f.name for f in schema.fields])
 
 
+def rewrite_evolved(spark: SparkSession, path: str, schema: T.StructType, new_path: str) -> DataFrame:
+    """Store the table at ``path`` anew at ``new_path`` with all columns of ``schema``, and return its rows.
+
+    Readers of the old table are not disturbed while the new one is written.
+    """
+    evolve_schema(spark.read.parquet(path), schema).write.mode("errorifexists").parquet(new_path)
+    return spark.read.schema(schema).parquet(new_path)
+
+
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

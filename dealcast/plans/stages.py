@@ -14,7 +14,6 @@ read-back still prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -111,7 +110,3 @@ class BuildStages:
     @cached_property
     def test_results(self) -> DataFrame:
         return bt.backtest(self.fact, self.segments, self.dims, self.cfg)
-
-    def with_config(self, **changes) -> BuildStages:
-        root = None if self.stage_root is None else f"{self.stage_root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
-        return BuildStages(self.inputs, self.cfg.with_(**changes), root)

@@ -82,17 +82,23 @@ def conform_dimensions(spark: SparkSession, root: str, lenient: bool = False) ->
     return dimops.conform_report(s.inputs.extracts, s.dims, lenient)
 
 
-def seed_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    """Dimension members to store when no dimension has rows yet."""
+def seed_dimensions(spark: SparkSession, root: str, existing: DataFrame | None = None) -> DataFrame:
+    """The stored dimensions after filling those without a row in ``existing``."""
     configure(spark)
-    return _stored(dimops.seed_dimensions(src.dim_members(spark, root)), "dim_members")
+    return _stored(dimops.seed_dimensions(src.dim_members(spark, root), existing), "dim_members")
 
 
-def upsert_extract(spark: SparkSession, root: str, batch: int = 10) -> DataFrame:
-    """Outcome of merging extract ``batch`` into the fact of all earlier extracts."""
-    s = stages(spark, root)
-    target = factops.build_fact(s.inputs.extracts, s.dims, batch - 1)
-    return factops.merge_report(target, factops.extract_rows(s.inputs.extracts, batch))
+def upsert_extract(spark: SparkSession, root: str, batch: int = 10, fact_root: str | None = None) -> DataFrame:
+    """Outcome of merging extract ``batch`` into the fact of all earlier extracts.
+
+    The fact before and after the merge is stored as ``through-{extract}`` under
+    ``fact_root`` (default: a fresh folder); after a refused merge only the first exists.
+    """
+    s = stages(spark, root, through_batch=batch - 1)
+    folder = fact_root or _build_root(spark, "facts")
+    target = analysis.written(factops.build_fact(s.inputs.extracts, s.dims, batch - 1), f"{folder}/through-{batch - 1}")
+    source = factops.extract_rows(s.inputs.extracts, batch)
+    return factops.merge_extract(target, source, s.dims, f"{folder}/through-{batch}")
 
 
 def deal_change_history(spark: SparkSession, root: str) -> DataFrame:
@@ -144,8 +150,10 @@ def fit_segments(spark: SparkSession, root: str) -> DataFrame:
     return _stored(stages(spark, root, materialize=False).segments.select(*SEGMENT_COLUMNS), "segments")
 
 
-def score_jobs(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(stages(spark, root).jobs, "job_results")
+def score_jobs(spark: SparkSession, root: str, existing: DataFrame | None = None) -> DataFrame:
+    """The stored job results: new scores replace those of the same deals in ``existing``."""
+    jobs = stages(spark, root).jobs
+    return _stored(jobs if existing is None else factops.upsert(existing, jobs), "job_results")
 
 
 def rank_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +230,7 @@ def scored_job_value(spark: SparkSession, root: str, filters=None) -> DataFrame:
 
 
 def training_coverage(spark: SparkSession, root: str, filters=None) -> DataFrame:
-    return measures.training_coverage(stages(spark, root).summary, filters)
+    return measures.training_coverage(stages(spark, root, materialize=False).summary, filters)
 
 
 def slice_by(spark: SparkSession, root: str, table: str = "job_results", filters=None) -> DataFrame:
@@ -241,11 +249,11 @@ def slice_by(spark: SparkSession, root: str, table: str = "job_results", filters
 
 
 def report_segments(spark: SparkSession, root: str, filters=None) -> DataFrame:
-    return reports.report_segments(stages(spark, root).summary, filters)
+    return reports.report_segments(stages(spark, root, materialize=False).summary, filters)
 
 
 def report_observations(spark: SparkSession, root: str, filters=None) -> DataFrame:
-    return reports.report_observations(stages(spark, root).summary, filters)
+    return reports.report_observations(stages(spark, root, materialize=False).summary, filters)
 
 
 def report_predicted_vs_actual(spark: SparkSession, root: str, outcome: str = "NetFees") -> DataFrame:
@@ -277,7 +285,7 @@ def report_monthly(
 
 
 def report_actuals(spark: SparkSession, root: str, by: str = "ServiceLineName") -> DataFrame:
-    return reports.report_actuals(_named_fact(stages(spark, root)), by)
+    return reports.report_actuals(_named_fact(stages(spark, root, materialize=False)), by)
 
 
 def calibration_by_level(spark: SparkSession, root: str) -> DataFrame:

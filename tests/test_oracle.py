@@ -53,8 +53,3 @@ STATEMENTS = {
 def test_matches_duckdb(spark, name, folder):
     root = sf_dir(folder)
     assert_same(getattr(q, name)(spark, root), root, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", ["score_jobs", "backtest", "monthly_forecast", "report_errors_by_segment"])
-def test_matches_duckdb_sf001(spark, sf01, name):
-    assert_same(getattr(q, name)(spark, sf01), sf01, STATEMENTS[name])
