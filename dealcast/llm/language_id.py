@@ -129,7 +129,7 @@ def train(labelled: DataFrame, sample_docs: int = 3000) -> LanguageModel:
 
     Document frequencies count every text. The weights are fitted on about
     ``sample_docs`` texts, as many of each language as there are, chosen by a hash of
-    their text; a fifth of them sets the temperature. Without any labelled text the
+    their text, copies once; a fifth of them sets the temperature. Without any labelled text the
     model finds every text undetermined.
     """
     spark = labelled.sparkSession
@@ -160,6 +160,7 @@ def train(labelled: DataFrame, sample_docs: int = 3000) -> LanguageModel:
     share = F.lit(sample_docs / len(languages)) / F.col("count")
     place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
     sample = texts.join(F.broadcast(sizes), "lang").where(place < share).select("lang", "text", place.alias("place"))
+    sample = sample.dropDuplicates(["lang", "place"])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
