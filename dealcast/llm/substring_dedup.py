@@ -4,9 +4,10 @@ Whether a string of 100 bytes is a repeat is decided by ranks of growing length.
 shortest strings are ranked only where the text itself says so: at the smallest hash of
 any 32 bytes in each string, which falls on the same place in every copy. Ranks that
 are unique end there. The others are compared with all that surrounds them, which
-settles the inside of repeated passages, and only around their ends does every single
-position get a pair of ranks, one for each half of its string. Of equal ranks the
-first in the corpus stays.
+settles the inside of repeated passages. Around their ends neighbouring strings are
+taken together, a quarter of those with the same seed at a time: only where the bytes
+that all of them share occur again does every single position get a pair of ranks, one
+for each half of its string. Of equal ranks the first in the corpus stays.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from dealcast.llm.common import id_and_text, staged
 LENGTH, SEED_LENGTH = 100, 32
 HALF = LENGTH // 2
 SIDE = LENGTH - SEED_LENGTH
+QUARTERS = 4
+# How far before its seed a string of each quarter begins at least; then the end of the last.
+QUARTER_STARTS = [-(-(SIDE + 1) * quarter // QUARTERS) for quarter in range(QUARTERS + 1)]
 CHUNK = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
@@ -67,6 +71,11 @@ class Chunk:
         return (self.sums[at + length] - self.sums[at]) * POWERS[at]
 
 
+    def quarters(self) -> np.ndarray:
+        """Seed and quarter of each string, as one number."""
+        return self.seeds * QUARTERS + (self.seeds - self.starts) * QUARTERS // (SIDE + 1)
+
+
 def chunks(text: bytes) -> Iterator[Chunk]:
     data = np.frombuffer(text, np.uint8)
     for start in range(0, len(data) - LENGTH + 1, CHUNK):
@@ -78,8 +87,22 @@ def _surroundings(places: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndar
     return np.maximum(places - SIDE, 0), np.minimum(places + LENGTH, n_bytes)
 
 
+def _shared_bytes(chunk: Chunk, places: np.ndarray, n_bytes: int) -> np.ndarray:
+    """Short hashes, packed into one number, of the bytes common to all strings of each quarter.
+
+    Equal bytes have equal hashes; a chance match only costs a needless comparison.
+    """
+    packed = np.zeros(len(places), np.uint64)
+    for quarter in range(QUARTERS):
+        low, high = places - QUARTER_STARTS[quarter], places + LENGTH + 1 - QUARTER_STARTS[quarter + 1]
+        exists = (low >= 0) & (high <= n_bytes)
+        hashes = _mixed(chunk.ranks(np.where(exists, low, places), np.where(exists, high - low, 0)))
+        packed |= (hashes >> np.uint64(48)) << np.uint64(16 * quarter)
+    return packed
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["seed", "around", "doc_id", "place", "length"]
+    names = ["seed", "around", "shared", "doc_id", "place", "length"]
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
             data, last = text.as_buffer(), -1
@@ -92,21 +115,19 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sides = ((places - low) * LENGTH * 2 + high - places).astype(np.uint64)
                 around = _mixed(chunk.ranks(low, high - low) + _mixed(sides + np.uint64(1)))
                 seed = chunk.ranks(places, SEED_LENGTH)
-                columns = (seed.view(np.int64), around.view(np.int64), np.full(len(places), doc_id), places, high - low)
-                if doc_id is None:
-                    columns = (*columns[:2], pa.nulls(len(places), pa.int64()), *columns[3:])
+                shared = _shared_bytes(chunk, places, data.size)
+                ranks = (column.view(np.int64) for column in (seed, around, shared))
+                columns = (*ranks, np.full(len(places), doc_id), places, high - low)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
 
 def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rank pairs of the single positions whose seed is listed."""
+    """Rank pairs of the single positions whose quarter is listed."""
     for batch in batches:
-        for doc_id, text, places in zip(
-            batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("places").to_pylist(), strict=True
-        ):
-            places = np.array(places)
+        for doc_id, text, quarters in zip(*(batch.column(c) for c in ("doc_id", "text", "quarters")), strict=True):
+            doc_id, quarters = doc_id.as_py(), quarters.values.to_numpy()
             for chunk in chunks(text.as_buffer()):
-                at = chunk.starts[np.isin(chunk.seeds, places)]
+                at = chunk.starts[np.isin(chunk.quarters(), quarters)]
                 pair = [chunk.ranks(at + shift, HALF).view(np.int64) for shift in (0, HALF)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in (*pair, np.full(len(at), doc_id), at)], ["left", "right", "doc_id", "place"]
@@ -152,22 +173,28 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = id_and_text(docs)
     known = texts.where("doc_id is not null")
-    found = known.mapInArrow(_seeds, "seed long, around long, doc_id long, place long, length long")
+    found = known.mapInArrow(_seeds, "seed long, around long, shared long, doc_id long, place long, length long")
     of_seed = Window.partitionBy("seed")
     first = F.row_number().over(Window.partitionBy("seed", "around").orderBy("doc_id", "place")) == 1
-    repeated = staged(
+    repeated = (
         found.withColumn("is_first", first)
         .withColumn("least", F.min("around").over(of_seed))
         .withColumn("most", F.max("around").over(of_seed))
         .where("not is_first or least < most")
-        .select("doc_id", "place", "length", "is_first"),
-        "repeated-seeds",
     )
+    open_quarters = []
+    for quarter in range(QUARTERS):
+        shared = F.shiftright("shared", 16 * quarter).bitwiseAND(0xFFFF)
+        again = F.count_if("is_first").over(Window.partitionBy("seed", shared)) > 1
+        repeated = repeated.withColumn(f"again_{quarter}", again)
+        open_quarters.append(F.when(F.col(f"again_{quarter}"), F.col("place") * QUARTERS + quarter))
+    quarters = F.when(F.col("is_first"), F.array_compact(F.array(*open_quarters)))
+    repeated = staged(repeated.select("doc_id", "place", "length", "is_first", quarters.alias("quarters")), "repeated-seeds")
     low = F.greatest(F.col("place") - SIDE, F.lit(0))
     inside = repeated.where(f"not is_first and length >= {LENGTH}").select("doc_id", low.alias("start"), (low + F.col("length")).alias("end"))
 
-    open_places = repeated.where("is_first").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    pairs = known.join(open_places, "doc_id").mapInArrow(_ends, "left long, right long, doc_id long, place long")
+    open_strings = repeated.where("is_first and size(quarters) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("quarters")).alias("quarters"))
+    pairs = known.join(open_strings, "doc_id").mapInArrow(_ends, "left long, right long, doc_id long, place long")
     earlier = F.row_number().over(Window.partitionBy("left", "right").orderBy("doc_id", "place")) > 1
     at_ends = pairs.withColumn("earlier", earlier).where("earlier").select("doc_id", F.col("place").alias("start"), (F.col("place") + LENGTH).alias("end"))
 
