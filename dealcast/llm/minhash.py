@@ -5,6 +5,8 @@ thrown into a random bin; a bin keeps the smallest value of the earliest round t
 reached it. Bins still empty then get a round of their own in which all shingles take
 part, so every bin fills, and the share of equal bins stays close to the similarity.
 Documents that agree in all bins of a band are candidates; a link needs the full sets.
+Where many documents share a band without being linked, blocks of them are compared by
+longer sketches first, so that only pairs close to the threshold become rows.
 """
 
 from __future__ import annotations
@@ -19,8 +21,13 @@ from pyspark.sql import functions as F
 from dealcast.llm.common import id_and_text, staged
 
 BINS, BAND_BINS = 128, 4
+# Bins of the longer sketches, of which one bit each is kept, and the documents in a block.
+FINE_BINS, BLOCK = 2048, 64
+# Standard deviations below the threshold up to which a pair's bits may agree and still count.
+MARGIN = 5.2
+ROUNDS_AT_ONCE = 4096
 BASE = np.uint64(0x9E3779B97F4A7C15)
-SEEDS = np.arange(1, 2 * BINS + 1, dtype=np.uint64) * BASE
+SEEDS = np.arange(1, 2 * FINE_BINS + 1, dtype=np.uint64) * BASE
 # At most this many ids, of 8 bytes each, are broadcast.
 BROADCAST_IDS = 1_000_000
 
@@ -50,22 +57,28 @@ def shingles(text: str, size: int) -> np.ndarray:
     return np.unique(out)
 
 
-def sketch(items: np.ndarray) -> np.ndarray:
-    """One value for each bin, from a set that is not empty."""
-    out, empty = np.zeros(BINS, np.uint64), np.ones(BINS, bool)
-    for number in range(2 * BINS):
-        if number < BINS:
-            thrown = np.sort(_mixed(items + SEEDS[number]))
-            bins = (thrown >> np.uint64(57)).astype(np.int64)
-            first = np.flatnonzero(np.append(True, bins[1:] != bins[:-1]))
-            first = first[empty[bins[first]]]
-            out[bins[first]] = thrown[first] + np.uint64(number)
-            empty[bins[first]] = False
-        elif empty[number - BINS]:
-            out[number - BINS] = _mixed(items + SEEDS[number]).min()
-            empty[number - BINS] = False
+def sketch(items: np.ndarray, bins: int = BINS) -> np.ndarray:
+    """One value for each bin (a power of two of them), from a set that is not empty."""
+    out, empty = np.zeros(bins, np.uint64), np.ones(bins, bool)
+    # A throw as a number that sorts by bin, round and value; small sets play many rounds at once.
+    bin_shift = np.uint64(65 - bins.bit_length())
+    round_shift = bin_shift - np.uint64(ROUNDS_AT_ONCE.bit_length())
+    value = (np.uint64(1) << round_shift) - np.uint64(1)
+    at_once = max(1, ROUNDS_AT_ONCE // len(items))
+    for number in range(0, bins, at_once):
+        seeds = SEEDS[number : min(number + at_once, bins), None]
+        thrown = _mixed(items + seeds)
+        rounds = np.arange(len(seeds), dtype=np.uint64)[:, None] << round_shift
+        thrown = np.sort((thrown >> bin_shift << bin_shift) | rounds | (thrown & value), axis=None)
+        at = (thrown >> bin_shift).astype(np.int64)
+        first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        first = first[empty[at[first]]]
+        out[at[first]] = thrown[first] & value
+        empty[at[first]] = False
         if not empty.any():
-            break
+            return out
+    for late in np.flatnonzero(empty):
+        out[late] = _mixed(items + SEEDS[bins + late]).min()
     return out
 
 
@@ -81,30 +94,27 @@ def bands(values: np.ndarray) -> np.ndarray:
 def _sketched(docs: DataFrame, size: int) -> DataFrame:
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, sets, keys, marks = [], [], [], []
+            counts, sets, keys = [], [], []
             for text in batch.column("text"):
                 items = shingles(text.as_py(), size)
                 counts.append(len(items))
                 if len(items):
-                    values = sketch(items)
                     sets.append(f"{int(items.sum()):016x}{int(np.bitwise_xor.reduce(_mixed(items))):016x}")
-                    keys.append(bands(values))
-                    marks.append(_mixed(values).astype(np.uint8).tobytes())
+                    keys.append(bands(sketch(items)))
                 else:
-                    for column in (sets, keys, marks):
-                        column.append(None)
+                    sets.append(None)
+                    keys.append(None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(counts, pa.int64()),
                     pa.array(sets, pa.string()),
                     pa.array(keys, pa.list_(pa.int64())),
-                    pa.array(marks, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_id", "bands", "marks"],
+                ["doc_id", "n_shingles", "set_id", "bands"],
             )
 
-    schema = "doc_id long, n_shingles long, set_id string, bands array<long>, marks binary"
+    schema = "doc_id long, n_shingles long, set_id string, bands array<long>"
     return id_and_text(docs).mapInArrow(sketches, schema)
 
 
@@ -139,15 +149,51 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "items_a", "items_b").mapInArrow(links, "a long, b long").distinct()
 
 
-def _promising(pairs: DataFrame, least: float) -> DataFrame:
-    """Those of ``pairs`` whose sketches agree in more than ``least`` of all bins."""
+def _marked(sets: DataFrame) -> DataFrame:
+    """``doc_id`` and ``marks``, one bit for each bin of a long sketch of its set."""
 
-    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS) for c in ("marks_a", "marks_b"))
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) > least))
+            values = (sketch(np.frombuffer(items.as_buffer(), np.uint64), FINE_BINS) for items in batch.column("items"))
+            bits = [np.packbits((_mixed(v) & np.uint64(1)).astype(np.uint8)).tobytes() for v in values]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.binary())], ["doc_id", "marks"])
+
+    return sets.mapInArrow(marks, "doc_id long, marks binary")
+
+
+def _promising(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different components in a band that may be linked by their ``marks``.
+
+    ``members`` has ``band``, ``n_blocks``, ``doc_id``, ``component``, ``bands`` and ``marks``.
+    Each band is cut into blocks, and every two blocks meet in one row. A pair comes from the
+    first band that both share only.
+    """
+    equal_bits = (1 + percent / 100) / 2
+    most_apart = FINE_BINS * (1 - equal_bits) + MARGIN * (FINE_BINS * equal_bits * (1 - equal_bits)) ** 0.5
 
-    return pairs.select("a", "b", "marks_a", "marks_b").mapInArrow(promising, "a long, b long")
+    def columns(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
+        rows = block.values
+        marks = np.frombuffer(b"".join(rows.field("marks").to_pylist()), np.uint64).reshape(len(rows), -1)
+        keys = rows.field("bands").flatten().to_numpy().reshape(len(rows), -1)
+        return rows.field("doc_id").to_numpy(), rows.field("component").to_numpy(), keys, marks
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for band, same, *blocks in zip(*(batch.column(c) for c in ("band", "same", "block_a", "block_b")), strict=True):
+                (ids_a, component_a, keys_a, marks_a), (ids_b, component_b, keys_b, marks_b) = map(columns, blocks)
+                apart = np.bitwise_count(marks_a[:, None] ^ marks_b[None]).sum(axis=2, dtype=np.int64)
+                near = (apart <= most_apart) & (component_a[:, None] != component_b[None])
+                i, j = np.nonzero(np.triu(near) if same.as_py() else near)
+                shared = keys_a[i] == keys_b[j]
+                here = keys_a[i, shared.argmax(axis=1)] == band.as_py()
+                yield pa.RecordBatch.from_arrays([pa.array(ids_a[i[here]]), pa.array(ids_b[j[here]])], ["a", "b"])
+
+    block = F.expr("pmod(xxhash64(doc_id), n_blocks)").alias("block")
+    member = F.struct("doc_id", "component", "bands", "marks")
+    blocks = staged(members.groupBy("band", block).agg(F.collect_list(member).alias("members")), "blocks")
+    a, b = (blocks.select("band", F.col("block").alias(f"no_{c}"), F.col("members").alias(f"block_{c}")) for c in "ab")
+    meetings = a.join(b, "band").where("no_a <= no_b")
+    return meetings.select("band", (F.col("no_a") == F.col("no_b")).alias("same"), "block_a", "block_b").mapInArrow(promising, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -185,7 +231,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     rows = staged(_sketched(docs, shingle_words), "sketches")
     equal = rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("marks").alias("marks")
+        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")
     )
     firsts = staged(equal.where("first_id is not null"), "firsts")
     keyed = firsts.select("first_id", F.explode("bands").alias("band"))
@@ -201,19 +247,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = staged(_linked(stars.select("a", "b"), sets, percent), "star-links")
     found = components(links)
 
-    # Then all pairs in a band that these links have not joined.
+    # Then what these links have not joined in a band.
     grouped = staged(
         members.join(found, members["first_id"] == found["doc_id"], "left").select(
-            "band", "first_id", F.coalesce("component", "first_id").alias("component")
+            "band", F.col("first_id").alias("doc_id"), F.coalesce("component", "first_id").alias("component")
         ),
         "band-components",
     )
-    open_bands = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    open_rows = grouped.join(open_bands, "band")
-    a, b = (open_rows.select("band", F.col("first_id").alias(c), F.col("component").alias(f"component_{c}")) for c in "ab")
-    marks = [firsts.select(F.col("first_id").alias(c), F.col("marks").alias(f"marks_{c}")) for c in "ab"]
-    apart = a.join(b, "band").where("component_a < component_b").select("a", "b").distinct()
-    rest = _promising(apart.join(marks[0], "a").join(marks[1], "b"), percent / 100 - 0.2)
+    open_bands = (
+        grouped.groupBy("band")
+        .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
+        .where("x < y")
+        .select("band", "n_blocks")
+    )
+    open_rows = staged(grouped.join(open_bands, "band"), "open-bands")
+    marks = staged(_marked(sets.join(open_rows.select("doc_id").distinct(), "doc_id", "left_semi")), "marks")
+    details = marks.join(firsts.select(F.col("first_id").alias("doc_id"), "bands"), "doc_id")
+    rest = staged(_promising(open_rows.join(details, "doc_id"), percent), "promising")
     found = staged(components(links.unionByName(staged(_linked(rest, sets, percent), "other-links"))), "components")
 
     of_set = equal.select("set_id", "first_id").join(found, F.col("first_id") == found["doc_id"], "left").select(
