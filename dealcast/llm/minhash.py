@@ -227,7 +227,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     with the same id count as one document that is linked by any of its texts. A row
     without an id is kept unless it has the shingles of one with an id. Other columns are ignored.
 
-    A pair at the threshold of 80 percent is missed with a probability below one in ten million.
+    A pair at the threshold of 80 percent is missed by the bands, and by the longer sketches, with
+    a probability of about one in ten million each.
     """
     rows = staged(_sketched(docs, shingle_words), "sketches")
     equal = rows.where("set_id is not null").groupBy("set_id").agg(
@@ -266,7 +267,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     rest = staged(_promising(open_rows.join(details, "doc_id"), percent), "promising")
     found = staged(components(links.unionByName(staged(_linked(rest, sets, percent), "other-links"))), "components")
 
-    of_set = equal.select("set_id", "first_id").join(found, F.col("first_id") == found["doc_id"], "left").select(
+    of_set = firsts.select("set_id", "first_id").join(found, F.col("first_id") == found["doc_id"], "left").select(
         "set_id", F.coalesce("component", "first_id").alias("component_id")
     )
     component = F.coalesce("component_id", "doc_id")

@@ -84,20 +84,40 @@ def test_removed_passages(docs, texts):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == want
 
 
-def test_near_duplicates(docs, texts):
+def check_near_duplicates(docs, texts):
+    """Compare with links between all pairs of full sets, followed until nothing changes."""
     sets = {}
     for i, text in texts:
         words = (text or "").lower().split()
         sets[i] = {tuple(words[j : j + 4]) for j in range(max(1, len(words) - 3))} if words else set()
-    smallest = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    smallest[a] = min(smallest[a], smallest[b])
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    smallest, before = {i: i for i in sets}, None
+    while smallest != before:
+        before = dict(smallest)
+        for a, b in links:
+            smallest[a] = min(smallest[a], smallest[b])
     found = minhash.near_duplicates(docs, shingle_words=4).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), smallest[i]) for i in sets}
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
+    return smallest
+
+
+def test_near_duplicates(docs, texts):
+    check_near_duplicates(docs, texts)
+
+
+def test_near_duplicates_in_a_crowd(spark):
+    """Many made-up edits of one text share bands, but only some of them are alike enough."""
+    pick = random.Random(8)
+    base = [pick.choice(WORDS) for _ in range(300)]
+    texts = []
+    for i in range(3 * minhash.BLOCK):
+        words = list(base)
+        for place in pick.sample(range(300), pick.randint(3, 12)):
+            words[place] = f"edit{i}x{place}"
+        texts.append((i, " ".join(words)))
+    smallest = check_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), texts)
+    assert minhash.BLOCK < len(set(smallest.values())) < len(texts)
 
 
 def test_fingerprints(docs, texts, spark):
