@@ -5,6 +5,10 @@ different words of a batch together: words of equal length form a matrix whose r
 advance in step, and hashes of substrings are looked up in the sorted hashes of all
 pieces. Unigram models take the best path (Viterbi); BPE models join the pair with
 the best score, leftmost first, until none is left, as these models define it.
+
+Scores of a unigram path are added up within each word, while the sentencepiece library
+adds them over the whole text. Where two paths of a word score the same, rounding may
+make the library take the other one; both give the same text.
 """
 
 from __future__ import annotations

@@ -173,6 +173,35 @@ def test_token_counts_and_pieces(docs, texts):
     assert all(r.lossless for r in encoded)
 
 
+def unigram_model(byte_fallback: bool) -> bytes:
+    """A small made-up unigram model. Its scores are eighths, so that sums are exact and ties are real ties."""
+    from sentencepiece import sentencepiece_model_pb2
+
+    model, pick = sentencepiece_model_pb2.ModelProto(), random.Random(1)
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = sentencepiece_codec.UNIGRAM, byte_fallback
+    model.normalizer_spec.name, model.normalizer_spec.remove_extra_whitespaces = "identity", False
+    model.pieces.add(piece="<unk>", score=0, type=2)
+    for byte in range(256 if byte_fallback else 0):
+        model.pieces.add(piece=f"<0x{byte:02X}>", score=0, type=6)
+    for piece in "▁ a b c é ▁a ▁ab ab abc bc ca cab bca ▁abca aa aab éa bé ▁é".split():
+        model.pieces.add(piece=piece, score=-pick.randint(8, 56) / 8)
+    return model.SerializeToString()
+
+
+@pytest.mark.parametrize("byte_fallback", [False, True])
+def test_best_paths_of_unigram_models(byte_fallback):
+    from sentencepiece import SentencePieceProcessor
+
+    model, pick = unigram_model(byte_fallback), random.Random(2)
+    texts = ["", " ", "  a  b ", "漢字a", "漢 字", "abca" * 5_000]
+    texts += ["".join(pick.choices("aaabbbccé 漢x", k=pick.randint(1, 40))) for _ in range(3_000)]
+    codec, library = sentencepiece_codec.PieceCodec(model), SentencePieceProcessor(model_proto=model)
+    encoded = codec.encode(texts)
+    assert encoded == library.encode(texts)
+    if byte_fallback:
+        assert [codec.decode(pieces) for pieces in encoded] == texts
+
+
 def test_judged_urls(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow")]
     urls = ["http://A.example.net/en/1?x", "http://a.example.net/de", "http://net", "https://x.org/fr/#a", "http://xnet/", "none", None]
