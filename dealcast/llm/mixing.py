@@ -148,7 +148,7 @@ def plan_mixture(
     )
     placed = sizes.join(_small(targets), sizes["source"].eqNullSafe(targets["source"])).withColumn("block", _block())
 
-    # Where the partial round ends: first the block, then the row in it.
+    # Where the partial round ends: first the block, then the row in it; no row if the block's first is too long.
     in_blocks = Window.partitionBy("source_no").orderBy("block")
     last_block = (
         placed.groupBy("source_no", "block")
@@ -193,7 +193,9 @@ def plan_mixture(
             "left",
         )
     )
-    times = F.col("of_source.rounds") + (F.col("place") <= F.col("of_source.end_place")).cast("long")
+    in_end_block = (F.col("block") == F.col("of_source.end_block")) & (F.col("place") <= F.col("of_source.end_place"))
+    in_partial_round = F.coalesce((F.col("block") < F.col("of_source.end_block")) | in_end_block, F.lit(False))
+    times = F.col("of_source.rounds") + in_partial_round.cast("long")
     taken = F.coalesce(F.slice("of_block.shards", F.lit(1), times.cast("int")), F.array().cast("array<bigint>"))
     return rows.select("row", "size", "of_source.source_size", "of_source.target", taken.alias("shards"))
 

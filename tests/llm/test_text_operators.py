@@ -158,6 +158,17 @@ def test_mixture(docs, texts):
     assert mixed.columns == docs.columns and mixed.count() == sum(len(r.shards) for r in rows)
 
 
+def test_small_sources_meet_their_targets(spark):
+    pick = random.Random(6)
+    sources = [f"s{i:02}" for i in range(40) for _ in range(pick.randint(5, 50))]
+    rows = [(i, "word " * pick.choice((1, 5, 20, 200)), source) for i, source in enumerate(sources)]
+    plan = mixing.plan_mixture(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in set(sources):
+        own = [r for r in plan if r.row.source == source]
+        taken = sum(r.size * len(r.shards) for r in own)
+        assert abs(taken - own[0].target) <= max(r.size for r in own) / 2 + 1e-6
+
+
 def test_token_counts_and_pieces(docs, texts):
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
