@@ -153,12 +153,12 @@ def train(labelled: DataFrame, sample_docs: int = 3000) -> LanguageModel:
     for bucket, n in document_counts.items():
         idf[bucket] = np.log((n_docs + 1) / (n + 1)) + 1
 
-    sizes = texts.groupBy("lang").count()
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
+    sizes = texts.select("lang", place.alias("place")).distinct().groupBy("lang").count()
     languages = sorted(row["lang"] for row in sizes.toLocalIterator())
     if not languages or not n_docs:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), idf, 1.0)
     share = F.lit(sample_docs / len(languages)) / F.col("count")
-    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
     sample = texts.join(F.broadcast(sizes), "lang").where(place < share).select("lang", "text", place.alias("place"))
     sample = sample.dropDuplicates(["lang", "place"])
 

@@ -146,6 +146,15 @@ def test_languages(spark):
     assert all(r.lang_pred == r.row.lang and 0 <= r.score <= 1 for r in found.collect())
 
 
+def test_copies_leave_a_language_its_training_texts(spark):
+    pick = random.Random(7)
+    of = {"aa": "the and of with house green".split(), "bb": "der und von mit haus grün".split()}
+    rows = [(" ".join(pick.choices(of[lang], k=30)), lang) for lang in of for _ in range(100)]
+    rows += [("12 !", "aa")] * 20_000
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), sample_docs=200)
+    assert all(model.predict(" ".join(pick.choices(of[lang], k=20)))[0] == lang for lang in of for _ in range(20))
+
+
 def test_mixture(docs, texts):
     rows = mixing.plan_mixture(docs).collect()
     sizes = {i: len((text or "").split()) for i, text in texts}
