@@ -101,8 +101,9 @@ def compare_with_edits(docs: DataFrame, radius: int = 3, rows_per_range: int = 1
     The edit replaces the last quarter of a text's characters by as many from the start
     of the next document by ``doc_id`` (after the last: the first). Returns ``doc_id``,
     ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint`` (hexadecimal),
-    ``near_edited`` and ``near_next`` (share of equal bits) and ``n_near``, the number of
-    other fingerprints in ``docs`` within ``radius`` bits. A missing text counts as empty. Rows with the same id follow each other by text, rows without an id come
+    ``near_edited`` and ``near_next`` (share of equal bits), ``n_same``, the number of other
+    rows with the same fingerprint, and ``n_near``, the number of other fingerprints in
+    ``docs`` within ``radius`` bits. A missing text counts as empty. Rows with the same id follow each other by text, rows without an id come
     last. Other columns are ignored, whatever their names.
     """
     texts = docs.select(
@@ -136,7 +137,9 @@ def compare_with_edits(docs: DataFrame, radius: int = 3, rows_per_range: int = 1
     compared = staged(both.withColumn("following", following).where("guest = 0"), "fingerprints")
     links = near_fingerprints(compared.select(F.col("own").alias("fingerprint")), radius)
     n_near = links.select(F.explode(F.array("a", "b")).alias("own")).groupBy("own").agg(F.count("*").alias("n_near"))
-    return compared.join(n_near, "own", "left").select(
+    n_same = compared.groupBy("own").agg((F.count("*") - 1).alias("n_same")).where("n_same > 0")
+    alike = staged(n_same.join(n_near, "own", "full"), "alike")
+    return compared.join(alike, "own", "left").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -144,6 +147,7 @@ def compare_with_edits(docs: DataFrame, radius: int = 3, rows_per_range: int = 1
         as_hex(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         likeness(F.col("own"), F.col("following")).alias("near_next"),
+        F.coalesce("n_same", F.lit(0)).alias("n_same"),
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
     )
 

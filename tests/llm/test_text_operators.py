@@ -128,6 +128,8 @@ def test_fingerprints(docs, texts, spark):
         assert found[i].n_chars == len(text)
         assert found[i].edited_sha256 == sha(text[: len(text) - quarter] + following[:quarter])
     assert found[0].fingerprint == found[10].fingerprint and found[0].near_next == 1
+    values = [r.fingerprint for r in found.values()]
+    assert found[0].n_same >= 1 and all(r.n_same == values.count(r.fingerprint) - 1 for r in found.values())
     pick = random.Random(4)
     values = [pick.getrandbits(64) - (1 << 63) for _ in range(20)]
     values += [v ^ sum(1 << b for b in pick.sample(range(62), n)) for v in values for n in (1, 3, 4)]
