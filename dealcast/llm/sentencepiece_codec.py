@@ -265,3 +265,19 @@ def encode_documents(docs: DataFrame, model_file: str, batch_chars: int = 1 << 2
                 )
 
     return id_and_text(docs).mapInArrow(encoded, ENCODED_SCHEMA)
+
+
+def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
+    """``doc_id`` and ``text`` of every row of ``encoded``, from its ``pieces`` (ids).
+
+    ``model_file`` is the model that encoded them, readable on every executor. Missing
+    pieces give a missing text; other columns are ignored.
+    """
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = PieceCodec(model_file)
+        for batch in batches:
+            texts = [codec.decode(own.as_py()) if own.is_valid else None for own in batch.column("pieces")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return encoded.select("doc_id", "pieces").mapInArrow(decoded, "doc_id long, text string")

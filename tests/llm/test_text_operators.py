@@ -21,6 +21,7 @@ from dealcast.llm import (
     token_counts,
     url_filters,
 )
+from dealcast.llm.common import staged
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "su", "ti") for b in ("ra", "den", "fo", "gul", "ß", "é")]
 
@@ -190,7 +191,10 @@ def test_token_counts_and_pieces(docs, texts):
     counts = {i: len(tokenizer.encode(text or "", add_special_tokens=False)) for i, text in texts}
     found = token_counts.count_tokens(docs, file, piece_chars=1000).collect()
     assert {r.doc_id: r.n_tokens for r in found} == counts
-    encoded = sentencepiece_codec.encode_documents(docs, model).collect()
+    stored = staged(sentencepiece_codec.encode_documents(docs, model), "pieces")
+    decoded = sentencepiece_codec.decode_documents(stored, model).collect()
+    assert {r.doc_id: r.text for r in decoded} == {i: text or "" for i, text in texts}
+    encoded = stored.collect()
     assert {r.doc_id: r.pieces for r in encoded} == {i: pieces.encode(text or "") for i, text in texts}
     assert all(r.lossless for r in encoded)
 
