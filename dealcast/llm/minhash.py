@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from dealcast.llm.common import id_and_text, staged
 
-BINS, BAND_BINS = 128, 4
 # Bins of the longer sketches, of which one bit each is kept, and the documents in a block.
 FINE_BINS, BLOCK = 2048, 64
+# Bins of a sketch and of each of its bands. Wide bands bring fewer unlike documents together.
+BANDINGS = [(bins, band_bins) for band_bins in (4, 2, 1) for bins in (128, 256, 512)] + [(FINE_BINS, 1)]
+# Highest probability that a pair at the threshold shares no band.
+MISSED = 1e-7
 # Standard deviations below the threshold up to which a pair's bits may agree and still count.
 MARGIN = 5.2
 ROUNDS_AT_ONCE = 4096
@@ -57,7 +60,14 @@ def shingles(text: str, size: int) -> np.ndarray:
     return np.unique(out)
 
 
-def sketch(items: np.ndarray, bins: int = BINS) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """The first of ``BANDINGS`` that misses few enough pairs of this similarity."""
+    if not 1 <= percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
+    return next((bins, width) for bins, width in BANDINGS if (1 - (percent / 100) ** width) ** (bins // width) <= MISSED)
+
+
+def sketch(items: np.ndarray, bins: int) -> np.ndarray:
     """One value for each bin (a power of two of them), from a set that is not empty."""
     out, empty = np.zeros(bins, np.uint64), np.ones(bins, bool)
     # A throw as a number that sorts by bin, round and value; small sets play many rounds at once.
@@ -82,16 +92,18 @@ def sketch(items: np.ndarray, bins: int = BINS) -> np.ndarray:
     return out
 
 
-def bands(values: np.ndarray) -> np.ndarray:
+def bands(values: np.ndarray, band_bins: int) -> np.ndarray:
     """One key for each band of a sketch."""
-    rows = values.reshape(-1, BAND_BINS)
+    rows = values.reshape(-1, band_bins)
     keys = np.arange(len(rows), dtype=np.uint64)
-    for i in range(BAND_BINS):
+    for i in range(band_bins):
         keys = _mixed(keys * BASE + rows[:, i])
     return keys.view(np.int64)
 
 
-def _sketched(docs: DataFrame, size: int) -> DataFrame:
+def _sketched(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    bins, band_bins = banding(percent)
+
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, sets, keys = [], [], []
@@ -100,7 +112,7 @@ def _sketched(docs: DataFrame, size: int) -> DataFrame:
                 counts.append(len(items))
                 if len(items):
                     sets.append(f"{int(items.sum()):016x}{int(np.bitwise_xor.reduce(_mixed(items))):016x}")
-                    keys.append(bands(sketch(items)))
+                    keys.append(bands(sketch(items, bins), band_bins))
                 else:
                     sets.append(None)
                     keys.append(None)
@@ -227,10 +239,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     with the same id count as one document that is linked by any of its texts. A row
     without an id is kept unless it has the shingles of one with an id. Other columns are ignored.
 
-    A pair at the threshold of 80 percent is missed by the bands, and by the longer sketches, with
-    a probability of about one in ten million each.
+    A pair at the threshold, which can be from 1 to 100 percent, is missed by the bands, and by the
+    longer sketches, with a probability of about one in ten million each.
     """
-    rows = staged(_sketched(docs, shingle_words), "sketches")
+    rows = staged(_sketched(docs, shingle_words, percent), "sketches")
     equal = rows.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")
     )

@@ -121,6 +121,15 @@ def test_near_duplicates_in_a_crowd(spark):
     assert minhash.BLOCK < len(set(smallest.values())) < len(texts)
 
 
+def test_near_duplicates_at_a_low_threshold(spark):
+    rows = []
+    for pair in range(100):
+        common = [f"p{pair}w{i}" for i in range(20)]
+        rows += [(2 * pair + side, " ".join(common + [f"p{pair}s{side}w{i}" for i in range(10)])) for side in (0, 1)]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1, percent=50)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_fingerprints(docs, texts, spark):
     found = {r.doc_id: r for r in simhash.compare_with_edits(docs).collect()}
     for at, (i, text) in enumerate(texts):
