@@ -12,6 +12,7 @@ from dealcast.llm import (
     language_id,
     minhash,
     mixing,
+    personal_data,
     sentencepiece_codec,
     simhash,
     substring_dedup,
@@ -86,3 +87,9 @@ def mixture(spark: SparkSession, root: str) -> DataFrame:
     plan = mixing.plan_mixture(_documents(spark, root))
     taken = (F.col("size") * F.size("shards")).alias("taken")
     return plan.select("row.doc_id", "size", "source_size", "target", taken, "shards")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document, and a digest of what the patterns alone find."""
+    found = personal_data.sanitise(_documents(spark, root))
+    return found.withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans", "clean")
