@@ -16,6 +16,7 @@ from dealcast.llm import (
     sentencepiece_codec,
     simhash,
     substring_dedup,
+    token_alignment,
     token_counts,
     url_filters,
 )
@@ -93,3 +94,9 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in each document, and a digest of what the patterns alone find."""
     found = personal_data.sanitise(_documents(spark, root))
     return found.withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans", "clean")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer go together in each document."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    return token_alignment.align_tokens(_documents(spark, root), *files)
