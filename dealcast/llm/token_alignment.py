@@ -35,6 +35,7 @@ SPACES_TOGETHER = re.compile(r"^\s|\s$| \s|\s ")
 BYTE_LEVEL_START = re.compile(r"(?<=\S)(?= \S)|(?<=[A-Za-z0-9])(?=[,.;:!?)])")
 PIECE_START = re.compile(r"(?<=\S)(?= \S)|(?<=[^\s])(?=\n)")
 JOINED_AT_ONCE = 16
+WORDS_AT_ONCE = 1024
 MOST_BROADCAST = 1 << 18
 
 LINKS = "link_a array<int>, link_b array<int>, times array<int>"
@@ -95,12 +96,34 @@ class Pair:
         self.sizes_b = np.array(list(map(len, self.bytes_b)), np.int64)
         self.names = list(map(str, range(max(len(self.sizes_a), len(names)))))
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
-        """Ids of both for each word behind a space, and whether both give its bytes back."""
-        a = self.a.encode_ordinary_batch([" " + w for w in words], num_threads=1)
-        b = self.b.encode(words, num_threads=1)
-        piece = self.bytes_b.__getitem__
-        return a, b, [b"".join(map(piece, own)) == b" " + w.encode() for own, w in zip(b, words, strict=True)]
+    def encode(self, words: list[str]) -> tuple[list[int], list[int], bool]:
+        """Ids of both for the words, each behind a space, and whether B's give all bytes back."""
+        text = " ".join(words)
+        ids = self.b.encode(text)
+        return self.a.encode_ordinary(" " + text), ids, b"".join(map(self.bytes_b.__getitem__, ids)) == b" " + text.encode()
+
+    def encode_words(self, words: list[str]) -> tuple[list[int], list[int], list[bool]]:
+        """As ``encode``, without the ids of words that B changes, and which words it keeps.
+
+        Many words are encoded as one text, since both start anew at each. Words with
+        white space at their ends stay alone, as they could grow together.
+        """
+        ids_a, ids_b, valid = [], [], []
+        alone = [i for i, w in enumerate(words) if w[0].isspace() or w[-1].isspace()]
+        starts = sorted({*range(0, len(words), WORDS_AT_ONCE), *alone, *(i + 1 for i in alone if i + 1 < len(words))})
+        for start, end in zip(starts, [*starts[1:], len(words)], strict=True):
+            together = [words[start:end]]
+            while together:
+                own = together.pop()
+                a, b, ok = self.encode(own)
+                if not ok and len(own) > 1:
+                    together += [own[len(own) // 2 :], own[: len(own) // 2]]
+                    continue
+                valid += [ok] * len(own)
+                if ok:
+                    ids_a += a
+                    ids_b += b
+        return ids_a, ids_b, valid
 
     def tokens(self, ids: list[int], sizes: np.ndarray, start: int) -> Tokens:
         ids = np.array(ids, np.int64)
@@ -145,18 +168,16 @@ def _whole_texts(pair: Pair, texts: list[str]) -> dict[str, pa.Array]:
     number: dict[str, int] = defaultdict(count().__next__)
     own = [list(map(number.__getitem__, _words(t))) if t else [] for t in texts]
     words = list(number)
-    ids_a, ids_b, valid = pair.encode(words)
+    ids_a, ids_b, valid = pair.encode_words(words)
     n_texts, n_words = len(texts), len(words)
     good = np.array(valid, bool)
-    ids_a = [ids if ok else [] for ids, ok in zip(ids_a, valid, strict=True)]
-    ids_b = [ids if ok else [] for ids, ok in zip(ids_b, valid, strict=True)]
 
     # All words in a row: groups and links stay within words, since both tokenizers start anew at each.
-    a = pair.tokens([i for ids in ids_a for i in ids], pair.sizes_a, 0)
-    b = pair.tokens([i for ids in ids_b for i in ids], pair.sizes_b, 0)
+    a = pair.tokens(ids_a, pair.sizes_a, 0)
+    b = pair.tokens(ids_b, pair.sizes_b, 0)
     ends, group_texts, link_a, link_b, link_at = pair.groups(a, b)
-    n_a, n_b = np.array(list(map(len, ids_a)), np.int64), np.array(list(map(len, ids_b)), np.int64)
-    word_ends = np.append(0, a.ends)[np.cumsum(n_a)]
+    word_ends = np.cumsum(np.where(good, [len(w.encode()) + 1 for w in words], 0))
+    n_a, n_b = (np.diff(np.searchsorted(side.ends, word_ends, "right"), prepend=0) for side in (a, b))
     group_bounds = np.append(0, np.searchsorted(ends, word_ends, "right"))
     bounds = group_bounds.tolist()
     word_texts = [";".join(group_texts[i:j]) for i, j in zip(bounds, bounds[1:], strict=False)]
@@ -360,7 +381,7 @@ def _composed(parts: DataFrame) -> DataFrame:
     return in_order.mapInArrow(compose, WHOLE_SCHEMA.removesuffix(f", {LINKS}"))
 
 
-def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, range_chars: int = 1 << 15, batch_chars: int = 1 << 22) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, range_chars: int = 1 << 15, batch_chars: int = 1 << 20) -> DataFrame:
     """How the tokens of two tokenizers go together in every row of ``docs``.
 
     ``byte_level_file`` (A) is a byte-level BPE file of the ``tokenizers`` library,
