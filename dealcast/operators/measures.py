@@ -10,6 +10,7 @@ filter is dropped before slicing.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,3 +149,23 @@ def training_coverage(summary: DataFrame, filters: Filters | None = None) -> Dat
         F.lit(1).alias("_k"),
     )
     return a.join(b, "_k").select("SegmentRows", "DroppedRows", "MeanObservations", "DistinctLabels", "DroppedLabels")
+
+
+def _by_name(page: int, measured: DataFrame) -> DataFrame:
+    """One row per measure column of ``measured``, with its name and value; null values keep their row."""
+    outcome = F.col("OutcomeName") if "OutcomeName" in measured.columns else F.lit(None).cast("string")
+    names = [c for c in measured.columns if c != "OutcomeName"]
+    each = F.array(*[F.struct(F.lit(c).alias("Measure"), F.col(c).cast("double").alias("Value")) for c in names])
+    return measured.select(F.lit(page).alias("Page"), outcome.alias("OutcomeName"), F.inline(each))
+
+
+def page_measures(summary: DataFrame, test_results: DataFrame, jobs: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The measures of the training, backtest, jobs and monthly pages as names and values."""
+    pages = [
+        (1, training_coverage(summary)),
+        (2, error_metrics(test_results)),
+        (2, win_calibration(test_results)),
+        (3, scored_job_value(jobs)),
+        (4, forecast_totals(monthly)),
+    ]
+    return reduce(DataFrame.unionByName, [_by_name(page, measured) for page, measured in pages])

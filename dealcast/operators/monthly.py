@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealcast.operators.dimensions import dims_bounded
+
 
 def _offset(date_col: str) -> Column:
     return F.datediff(F.col(date_col), F.col("PeriodMonth"))
@@ -65,3 +67,22 @@ def approx_monthly_medians(jobs: DataFrame, accuracy: int = 10_000) -> DataFrame
         _median_date(F.col("_m50")).alias("MedianPct50Date"),
         _median_date(F.col("_m100")).alias("MedianPct100Date"),
     )
+
+
+def pipeline_by_status_month(jobs: DataFrame, dims: DataFrame) -> DataFrame:
+    """Current jobs (with ``StatusKey``) by status and start month: count, fees, margin and fees weighted by win chance.
+
+    Deals without an estimated start, such as all open ones, form their status's row without a month.
+    """
+    names = dims.where("Dimension = 'Status'").select(F.col("MemberKey").alias("StatusKey"), F.col("MemberName").alias("StatusName"))
+    totals = (
+        jobs.where("DatasetType = 'Current'")
+        .groupBy("StatusKey", F.trunc("EstimatedStartDate", "month").alias("PeriodMonth"))
+        .agg(
+            F.count("*").alias("Jobs"),
+            F.sum("EstimatedNetFees").cast("decimal(38,2)").alias("Fees"),
+            F.sum("EstimatedMarginDollars").cast("decimal(38,2)").alias("Margin"),
+            F.sum(F.col("EstimatedNetFees") * F.col("EstimatedWinPct")).cast("decimal(38,8)").alias("WeightedFees"),
+        )
+    )
+    return totals.join(dims_bounded(names, dims), "StatusKey").select("StatusName", "PeriodMonth", "Jobs", "Fees", "Margin", "WeightedFees")

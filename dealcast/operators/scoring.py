@@ -131,8 +131,13 @@ def _days(value: Column) -> Column:
     return value.cast("int")
 
 
-def job_estimates(scored: DataFrame, cfg: BuildConfig) -> DataFrame:
-    """Project matched candidates to the job-results columns, applying the gates.
+def fee_estimate() -> Column:
+    """The fee of a matched candidate: its own where known, else that of its segment."""
+    return F.coalesce(F.col("NetFees").cast("decimal(18,6)"), _est("NetFees"))
+
+
+def job_estimates(scored: DataFrame, cfg: BuildConfig, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project matched candidates to the job-results columns and those in ``keep``, applying the gates.
 
     Win probability is given only to Open or Test rows; the start lag only to
     Sold/Not Started; the 50% and 100% lags only to Started. Fees and margin
@@ -141,7 +146,7 @@ def job_estimates(scored: DataFrame, cfg: BuildConfig) -> DataFrame:
     """
     status = F.col("StatusKey")
     win = F.when((status == STATUS_OPEN) | (F.col("DatasetType") == "Test"), _est("WinPct"))
-    fees = F.coalesce(F.col("NetFees").cast("decimal(18,6)"), _est("NetFees"))
+    fees = fee_estimate()
     margin = F.coalesce(F.col("MarginPct").cast("decimal(18,6)"), _est("MarginPct"))
     start_lag = F.when(status == STATUS_SOLD, _est("DaysSellToStart"))
     half_lag = F.when(status == STATUS_STARTED, _est("DaysStartTo50Pct"))
@@ -162,8 +167,7 @@ def job_estimates(scored: DataFrame, cfg: BuildConfig) -> DataFrame:
         F.date_add("StartDate", _days(half_lag)).alias("EstimatedPct50Date"),
         F.date_add("StartDate", _days(full_lag)).alias("EstimatedPct100Date"),
         "DatasetType",
-        "StatusKey",
-        "Pct100CompleteDate",
+        *dict.fromkeys(("StatusKey", "Pct100CompleteDate", *keep)),
     )
     if cfg.live_pipeline:
         live = (
@@ -172,7 +176,7 @@ def job_estimates(scored: DataFrame, cfg: BuildConfig) -> DataFrame:
             | ((F.col("StatusKey") == STATUS_STARTED) & F.col("Pct100CompleteDate").isNull())
         )
         out = out.filter(live)
-    return out.select(*[f.name for f in JOB_RESULTS.fields])
+    return out.select(*[f.name for f in JOB_RESULTS.fields], *keep)
 
 
 def sell_dates(matched: DataFrame, cfg: BuildConfig) -> DataFrame:
@@ -239,6 +243,24 @@ def eligibility(cfg: BuildConfig) -> dict[str, Column]:
     return gates
 
 
+def segment_support(matched: DataFrame, cfg: BuildConfig) -> DataFrame:
+    """Observations and level behind each estimate that a scored deal needs; null where no segment qualifies."""
+    gates = eligibility(cfg)
+    each = F.array(
+        *[
+            F.struct(
+                F.lit(o).alias("OutcomeName"),
+                F.coalesce(gates[o], F.lit(False)).alias("needed"),
+                F.col(match_column(o)).getField("n").alias("ObservationCount"),
+                F.col(match_column(o)).getField("level").alias("GranularityLevel"),
+            )
+            for o in model_outcomes(cfg)
+        ]
+    )
+    rows = matched.select("OpportunityID", "DatasetType", F.inline(each)).where("needed")
+    return rows.select("OpportunityID", "OutcomeName", "DatasetType", "ObservationCount", "GranularityLevel")
+
+
 def coverage_from_matched(matched: DataFrame, cfg: BuildConfig) -> DataFrame:
     """Per outcome: rows the gates allow, and those left without a qualifying segment.
 

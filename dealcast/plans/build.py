@@ -30,7 +30,7 @@ from dealcast.operators import backtest as bt
 from dealcast.operators import extracts as ex
 from dealcast.operators import fact as factops
 from dealcast.operators import monthly as monthlyops
-from dealcast.operators import quality, scoring, tables
+from dealcast.operators import measures, quality, scoring, tables
 from dealcast.operators import segments as seg
 from dealcast.operators import summary as summaryops
 from dealcast.schemas import (
@@ -120,9 +120,32 @@ def next_run_key(spark: SparkSession, store: BuildStore) -> int:
     return 1 if row is None or row["k"] is None else int(row["k"]) + 1
 
 
+def latest_published(spark: SparkSession, store: BuildStore) -> tuple[int, str] | None:
+    """Key and status of the newest run that finished, with or without warnings; None before the first."""
+    finished = run_log(spark, store).where(F.col("Status").isin("Success", "Warning"))
+    best = finished.agg(F.max_by(F.struct("RunKey", "Status"), "RunKey").alias("r")).select("r.*").first()
+    return None if best["RunKey"] is None else (int(best["RunKey"]), best["Status"])
+
+
 def latest_success_key(spark: SparkSession, store: BuildStore) -> int | None:
-    best = quality.latest_successful_run(run_log(spark, store)).select("RunKey").first()
-    return None if best is None else int(best["RunKey"])
+    best = latest_published(spark, store)
+    return None if best is None else best[0]
+
+
+# Folders of runs that this process wrote; no others are ever removed.
+_OWN_RUNS: set[str] = set()
+
+
+def retire_runs(spark: SparkSession, store: BuildStore, published: int) -> None:
+    """Remove the folders of all runs before ``published`` that this process wrote.
+
+    Readers have moved on to the published run. Runs that other processes wrote stay as they
+    are, hidden by the log, for their owner to remove.
+    """
+    for key in range(1, published):
+        if (path := store.run_path(key)) in _OWN_RUNS:
+            remove_own_folder(spark, path)
+            _OWN_RUNS.discard(path)
 
 
 def read_published(spark: SparkSession, store: BuildStore, table: str) -> DataFrame | None:
@@ -164,16 +187,19 @@ def run_build(
     cfg: BuildConfig = BuildConfig(),
     batches: DataFrame | None = None,
     stop_at: str | None = None,
+    warn_uncovered: bool = False,
 ) -> DataFrame:
     """Run one build and return its one-row outcome.
 
     Steps: validate the extracts (write the violations and the quarantine of
     rejected extracts), write the fact, the segments, the job results, the
     monthly rollup, the training summary and the test results, then publish
-    by appending the Success event. On failure the attempt's own folder is
+    by appending the Success (or Warning) event. On failure the attempt's own folder is
     removed, an Error event with the message is appended and the previous
-    Success run stays the published one. ``stop_at`` names a step at which to
-    stop abruptly, as a lost driver would, leaving the run as Running.
+    finished run stays the published one. After a success, earlier runs of this
+    process are retired. ``stop_at`` names a step at which to stop abruptly, as
+    a lost driver would, leaving the run as Running. With ``warn_uncovered`` a run
+    whose estimates lack a qualifying segment is logged as Warning.
     """
     store = BuildStore(root)
     w = cfg.windows
@@ -188,6 +214,8 @@ def run_build(
         "TestEnd": w.test_end,
     }
     append_event(spark, store, dict(base, Status="Running"))
+    if not path_exists(spark, store.run_path(run_key)):
+        _OWN_RUNS.add(store.run_path(run_key))
 
     def step(name: str) -> None:
         if stop_at == name:
@@ -242,20 +270,23 @@ def run_build(
         outputs = {"fact": fact, "segments": segments, "job_results": jobs, "monthly": monthly,
                    "training_summary": summary, "test_results": test_results}
         counts = {r["TableName"]: int(r["RowCount"]) for r in quality.table_counts(outputs).collect()}
+        uncovered = warn_uncovered and scoring.coverage_from_matched(matched, cfg).where("Uncovered > 0").count() > 0
         done = dict(
             base,
-            Status="Success",
+            Status="Warning" if uncovered else "Success",
             StatusMessage=status_message(cfg),
             RowsProcessed=rows_processed,
             SegmentsBuilt=counts["segments"],
             JobResultsWritten=counts["job_results"],
         )
         append_event(spark, store, done)
+        retire_runs(spark, store, run_key)
         return _result_row(spark, done)
     except StopBuild:
         raise
     except Exception as err:
-        remove_own_folder(spark, store.run_path(run_key))
+        if store.run_path(run_key) in _OWN_RUNS:
+            remove_own_folder(spark, store.run_path(run_key))
         failed = dict(base, Status="Error", StatusMessage=f"{type(err).__name__}: {err}")
         append_event(spark, store, failed)
         return _result_row(spark, failed)
@@ -272,14 +303,30 @@ def restart_build(
     """Start a build again after an attempt stopped partway.
 
     Runs still marked Running (or Error) are left in the log as they are; their
-    folders are never published, so readers keep seeing the latest Success run
-    until this attempt publishes. The new attempt writes every stage afresh
+    folders are never published, so readers keep seeing the latest finished run
+    until this attempt publishes, which retires them. The new attempt writes every stage afresh
     under its own run key, so it publishes exactly what an uninterrupted
     build would.
     """
     return run_build(spark, extracts, dims, root, cfg, batches)
 
 
+def refresh_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every headline measure of the four report pages, from the published tables alone.
+
+    No rows before a run has finished. ``RunStatus`` is the logged status of the run reported.
+    """
+    store = BuildStore(root)
+    latest = latest_published(spark, store)
+    if latest is None:
+        return spark.createDataFrame([], "Page int, OutcomeName string, Measure string, Value double, RunStatus string")
+    published = {name: spark.read.parquet(store.table_path(latest[0], name)) for name in OUTPUT_TABLES}
+    pages = measures.page_measures(
+        published["training_summary"], published["test_results"], published["job_results"], published["monthly"]
+    )
+    return pages.withColumn("RunStatus", F.lit(latest[1]))
+
+
 def create_output_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create the empty output tables (with RunKey) under ``{root}/tables`` where missing."""
     schemas = {

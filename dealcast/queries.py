@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.config import BuildConfig, DEFAULT_AS_OF, DEFAULT_MIN_OBS, NAME_COLUMNS
-from dealcast.operators import analysis, measures, monthly, quality, reports, tables
+from dealcast.operators import analysis, bridge, drop_orders, lifecycle, measures, monthly, quality, reports, tables, trends
 from dealcast.operators import extracts as ex
 from dealcast.operators import backtest as bt
 from dealcast.operators import dimensions as dimops
@@ -173,9 +173,34 @@ def backtest(spark: SparkSession, root: str) -> DataFrame:
     return _stored(stages(spark, root).test_results.select(*BACKTEST_COLUMNS), "test_results")
 
 
+def segment_support(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    """Training observations behind each estimate of each scored deal."""
+    s = stages(spark, root, **cfg)
+    return scoring.segment_support(s.matched, s.cfg)
+
+
+def pipeline_by_status_month(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    """Value of the current pipeline by status and start month."""
+    s = stages(spark, root, **cfg)
+    return monthly.pipeline_by_status_month(scoring.job_estimates(s.matched, s.cfg, keep=("StatusKey",)), s.dims)
+
+
+def lifecycle_violations(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    """Deals whose dates or financials contradict each other."""
+    s = stages(spark, root, materialize=False, **cfg)
+    return lifecycle.lifecycle_violations(s.fact, s.cfg.windows)
+
+
 # Options -----------------------------------------------------------------------
 
 
+def contiguous_windows(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    """Job estimates with training and test windows of whole months and no gap between them."""
+    return stages(spark, root, contiguous_windows=True, **cfg).jobs.select(
+        "OpportunityID", "EstimatedWinPct", "EstimatedNetFees", "EstimatedMarginPct", "EstimatedStartDate", "DatasetType"
+    )
+
+
 def backtest_timing(spark: SparkSession, root: str) -> DataFrame:
     s = stages(spark, root)
     return bt.backtest_timing(s.fact, s.segments, s.dims, s.cfg)
@@ -353,6 +378,32 @@ def min_obs_sweep(spark: SparkSession, root: str, thresholds=analysis.DEFAULT_TH
     return analysis.min_obs_sweep(s.fact, s.dims, s.cfg, thresholds)
 
 
+def drop_order_search(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    """Backtest error for every order of dropping categories."""
+    s = stages(spark, root, **cfg)
+    return drop_orders.drop_order_search(s.fact, s.dims, s.cfg)
+
+
+def win_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Win rate of every segment at each extract."""
+    s = stages(spark, root)
+    return trends.win_rate_trend(s.inputs.extracts, s.dims, s.inputs.batches)
+
+
+def forecast_bridge(
+    spark: SparkSession, root: str, from_batch: int = 16, to_batch: int = 17, min_obs: int = DEFAULT_MIN_OBS
+) -> DataFrame:
+    """Why the current pipeline's value changed from one extract to another."""
+    configure(spark)
+    dates = {r.LoadBatch: r.ExtractDate for r in src.load_batches(spark, root).where(F.col("LoadBatch").isin(from_batch, to_batch)).collect()}
+    if missing := {from_batch, to_batch} - set(dates):
+        raise ValueError(f"no extracts {sorted(missing)} in the calendar")
+    sides = [
+        stages(spark, root, through_batch=b, as_of=dates[b] + dt.timedelta(days=1), min_obs=min_obs) for b in (from_batch, to_batch)
+    ]
+    return bridge.forecast_bridge(*((s.fact, s.matched) for s in sides))
+
+
 def segment_drift(
     spark: SparkSession, root: str, as_of_old: dt.date = dt.date(2026, 5, 15), as_of_new: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -387,6 +438,14 @@ def run_build(spark: SparkSession, root: str, **cfg) -> DataFrame:
     return buildplan.run_build(spark, s.inputs.extracts, s.dims, _build_root(spark, "build"), s.cfg, s.inputs.batches)
 
 
+def refresh_report(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    """Build, publish, and report every headline measure from the published tables."""
+    s = stages(spark, root, **cfg)
+    build_root = _build_root(spark, "refresh")
+    buildplan.run_build(spark, s.inputs.extracts, s.dims, build_root, s.cfg, s.inputs.batches, warn_uncovered=True)
+    return buildplan.refresh_report(spark, build_root)
+
+
 def restart_build(spark: SparkSession, root: str, stop_at: str = "jobs") -> DataFrame:
     """Stop a build at ``stop_at``, start it again, and return the restarted run's row."""
     s = stages(spark, root)
