@@ -17,6 +17,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 NONE = np.float32(-np.inf)
 UNIGRAM, BPE = 1, 2
 LONG_WORD = 512
+# Characters of different words that are encoded together.
+CELLS = 1 << 18
 
 ENCODED_SCHEMA = "doc_id long, n_pieces long, pieces array<int>, lossless boolean"
 
@@ -67,7 +70,7 @@ def model_type(proto: bytes) -> int:
 class PieceCodec:
     """Encodes and decodes with the pieces and scores of one model file."""
 
-    def __init__(self, model: str | bytes, remembered: int = 1 << 20):
+    def __init__(self, model: str | bytes, remembered: int = 1 << 17):
         from sentencepiece import SentencePieceProcessor
 
         kind = {"model_proto": model} if isinstance(model, bytes) else {"model_file": os.fspath(model)}
@@ -96,7 +99,8 @@ class PieceCodec:
             for i in ids
         ]
         self.remembered = remembered
-        self.known: dict[str, list[int]] = {}
+        # Pieces of words as bytes of 32-bit numbers, which join fast and stay small.
+        self.known: dict[str, bytes] = {}
 
     def _hashes(self, words: list[str]) -> np.ndarray:
         """Hashes of all prefixes of words of one length: a row for each word."""
@@ -194,14 +198,17 @@ class PieceCodec:
         rows, starts = np.nonzero(ends)
         stops = ends[rows, starts]
         at, found = self._find(prefix[rows, stops] - prefix[rows, starts] * powers[stops - starts])
-        pieces = np.where(found, self.ids[at], -1).tolist()
+        pieces = np.where(found, self.ids[at], -1).astype(np.int32)
+        packed = pieces.tobytes()
         bounds = np.searchsorted(rows, np.arange(n + 1)).tolist()
         bad = set(rows[~found].tolist())
         for i, word in enumerate(words):
-            own = pieces[bounds[i] : bounds[i + 1]]
+            first, last = bounds[i], bounds[i + 1]
             if i in bad:
-                own = self._with_bytes(word, own, starts[bounds[i] : bounds[i + 1]], stops[bounds[i] : bounds[i + 1]])
-            self.known[word] = own
+                own = self._with_bytes(word, pieces[first:last].tolist(), starts[first:last], stops[first:last])
+                self.known[word] = np.array(own, np.int32).tobytes()
+            else:
+                self.known[word] = packed[4 * first : 4 * last]
 
     def _with_bytes(self, word: str, pieces: list[int], starts: np.ndarray, stops: np.ndarray) -> list[int]:
         """Characters that are no piece as their bytes, or as the unknown piece, once for neighbours."""
@@ -215,18 +222,23 @@ class PieceCodec:
                 out.append(self.unknown)
         return out
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode_packed(self, texts: list[str]) -> list[np.ndarray]:
+        """Pieces of each text as an array."""
         split = [self.words.findall(self.sp.normalize(text)) if text else [] for text in texts]
         if len(self.known) > self.remembered:
-            self.known.clear()
+            # The words that were seen first are the common ones.
+            self.known = dict(islice(self.known.items(), self.remembered // 2))
         new: dict[int, list[str]] = {}
         for word in {word for words in split for word in words}.difference(self.known):
             new.setdefault(len(word), []).append(word)
         for length, words in new.items():
-            rows = 1 if length > LONG_WORD else max(1, (1 << 21) // length)
+            rows = 1 if length > LONG_WORD else max(1, CELLS // length)
             for i in range(0, len(words), rows):
                 self._learn(words[i : i + rows])
-        return [[piece for word in words for piece in self.known[word]] for words in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [pieces.tolist() for pieces in self.encode_packed(texts)]
 
     def decode(self, pieces: list[int]) -> str:
         """The text of the pieces; bytes that form no character become U+FFFD."""
@@ -234,7 +246,7 @@ class PieceCodec:
         return text.replace(SPACE, " ").removeprefix(" ")
 
 
-def encode_documents(docs: DataFrame, model_file: str, batch_chars: int = 1 << 22) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, batch_chars: int = 1 << 20) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``pieces`` (ids) and ``lossless`` of every row of ``docs``.
 
     ``model_file`` must be readable on every executor. ``lossless`` says whether
@@ -253,13 +265,14 @@ def encode_documents(docs: DataFrame, model_file: str, batch_chars: int = 1 << 2
                     continue
                 rows = batch.slice(int(part[0]), len(part))
                 texts = rows.column("text").to_pylist()
-                pieces = codec.encode(texts)
+                pieces = codec.encode_packed(texts)
+                ends = np.cumsum([0, *map(len, pieces)])
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column("doc_id"),
-                        pa.array(map(len, pieces), pa.int64()),
-                        pa.array(pieces, pa.list_(pa.int32())),
-                        pa.array([codec.decode(own) == text for own, text in zip(pieces, texts, strict=True)]),
+                        pa.array(np.diff(ends), pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(pieces), pa.int32())),
+                        pa.array([codec.decode(own.tolist()) == text for own, text in zip(pieces, texts, strict=True)]),
                     ],
                     ["doc_id", "n_pieces", "pieces", "lossless"],
                 )
