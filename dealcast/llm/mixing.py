@@ -69,7 +69,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
         .withColumn("total", F.sum("source_size").over(everything) * F.lit(float(share)))
         .withColumn("level", level)
         .withColumn("fills", F.col("room") <= F.col("level") * F.col("weight"))
-        .withColumn("common", F.min_by("level", F.when(~F.col("fills"), F.col("room") / F.col("weight"))).over(everything))
+        .withColumn("common", F.min_by("level", F.when(~F.col("fills"), F.struct(F.col("room") / F.col("weight"), "source_no"))).over(everything))
         .withColumn("target", F.when(F.col("fills"), F.col("room")).otherwise(F.col("common") * F.col("weight")).cast("double"))
         .select("source_no", "source", "source_rows", "source_size", "target")
     )
