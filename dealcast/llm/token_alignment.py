@@ -137,7 +137,8 @@ class Pair:
         names_a, names_b = list(map(name, a.ids.tolist())), list(map(name, b.ids.tolist()))
         texts, i, j = [], 0, 0
         for to_a, to_b in zip(np.searchsorted(a.ends, ends, "right").tolist(), np.searchsorted(b.ends, ends, "right").tolist(), strict=True):
-            texts.append(",".join(names_a[i:to_a]) + "|" + ",".join(names_b[j:to_b]))
+            own_a = names_a[i] if to_a == i + 1 else ",".join(names_a[i:to_a])
+            texts.append(f"{own_a}|{names_b[j]}" if to_b == j + 1 else f"{own_a}|{','.join(names_b[j:to_b])}")
             i, j = to_a, to_b
         first = np.searchsorted(b.ends, a.starts, "right")
         n = np.searchsorted(b.starts, a.ends, "left") - first
@@ -381,7 +382,7 @@ def _composed(parts: DataFrame) -> DataFrame:
     return in_order.mapInArrow(compose, WHOLE_SCHEMA.removesuffix(f", {LINKS}"))
 
 
-def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, range_chars: int = 1 << 15, batch_chars: int = 1 << 20) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, range_chars: int = 1 << 15, batch_chars: int = 1 << 19) -> DataFrame:
     """How the tokens of two tokenizers go together in every row of ``docs``.
 
     ``byte_level_file`` (A) is a byte-level BPE file of the ``tokenizers`` library,
