@@ -66,20 +66,30 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def load_staging(spark: SparkSession, root: str, batch: int = 1) -> DataFrame:
-    """One CRM extract, typed as declared, text untouched."""
+    """One CRM extract, typed as declared, text untouched.
+
+    A session has one staging table: loading another extract replaces it.
+    """
     configure(spark)
-    return _stored(src.load_staging(spark, f"{root.rstrip('/')}/opp_staging.parquet", batch=batch), "opp_staging")
+    rows = src.load_staging(spark, f"{root.rstrip('/')}/opp_staging.parquet", batch=batch)
+    own = f"{ensure_shared_dir(spark)}/dealcast/tables-{spark.sparkContext.applicationId}"
+    return spark.read.schema(rows.schema).parquet(src.replace_table(rows, f"{own}/opp_staging"))
 
 
-def build_fact(spark: SparkSession, root: str) -> DataFrame:
+def build_fact(spark: SparkSession, root: str, **cfg) -> DataFrame:
     """The opportunity fact after replaying every accepted extract."""
-    return _stored(stages(spark, root, materialize=False).fact, "fact")
+    return _stored(stages(spark, root, materialize=False, **cfg).fact, "fact")
+
 
+def conform_dimensions(spark: SparkSession, root: str, collation: str = "exact") -> DataFrame:
+    """Every distinct raw category text with the key it conforms to.
 
-def conform_dimensions(spark: SparkSession, root: str, lenient: bool = False) -> DataFrame:
-    """Every distinct raw category text with the key it conforms to."""
+    With the collation ``lenient``, case and trailing spaces don't matter.
+    """
+    if collation not in ("exact", "lenient"):
+        raise ValueError("collation must be exact or lenient")
     s = stages(spark, root)
-    return dimops.conform_report(s.inputs.extracts, s.dims, lenient)
+    return dimops.conform_report(s.inputs.extracts, s.dims, collation == "lenient")
 
 
 def seed_dimensions(spark: SparkSession, root: str, existing: DataFrame | None = None) -> DataFrame:
@@ -126,7 +136,9 @@ def column_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """The decision on each extract; the rows of rejected ones are stored as ``rejected_rows``."""
     configure(spark)
+    _stored(ex.rejected_rows(src.extracts(spark, root)), "rejected_rows")
     return _stored(ex.quarantine_extracts(src.extracts(spark, root), src.load_batches(spark, root)), "quarantined_extracts")
 
 
@@ -138,39 +150,40 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 # Training and scoring ------------------------------------------------------------
 
 
-def training_set(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root, materialize=False).training.select(*FACT_COLUMNS)
+def training_set(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    return stages(spark, root, materialize=False, **cfg).training.select(*FACT_COLUMNS)
 
 
-def scoring_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root, materialize=False).candidates.select("OpportunityID", "StatusKey", "ResolutionDate", "DatasetType")
+def scoring_candidates(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    return stages(spark, root, materialize=False, **cfg).candidates.select("OpportunityID", "StatusKey", "ResolutionDate", "DatasetType")
 
 
-def fit_segments(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(stages(spark, root, materialize=False).segments.select(*SEGMENT_COLUMNS), "segments")
+def fit_segments(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    """The segment model; the stored table also has each segment's unique key."""
+    return _stored(stages(spark, root, materialize=False, **cfg).segments, "segments").select(*SEGMENT_COLUMNS)
 
 
-def score_jobs(spark: SparkSession, root: str, existing: DataFrame | None = None) -> DataFrame:
+def score_jobs(spark: SparkSession, root: str, existing: DataFrame | None = None, **cfg) -> DataFrame:
     """The stored job results: new scores replace those of the same deals in ``existing``."""
-    jobs = stages(spark, root).jobs
+    jobs = stages(spark, root, **cfg).jobs
     return _stored(jobs if existing is None else factops.upsert(existing, jobs), "job_results")
 
 
-def rank_matches(spark: SparkSession, root: str) -> DataFrame:
-    s = stages(spark, root)
+def rank_matches(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    s = stages(spark, root, **cfg)
     return scoring.rank_matches(s.fact, s.segments, s.dims, s.cfg)
 
 
-def monthly_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(stages(spark, root).monthly, "monthly")
+def monthly_forecast(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    return _stored(stages(spark, root, **cfg).monthly, "monthly")
 
 
-def training_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(stages(spark, root, materialize=False).summary.select(*SUMMARY_COLUMNS), "training_summary")
+def training_summary(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    return _stored(stages(spark, root, materialize=False, **cfg).summary.select(*SUMMARY_COLUMNS), "training_summary")
 
 
-def backtest(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(stages(spark, root).test_results.select(*BACKTEST_COLUMNS), "test_results")
+def backtest(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    return _stored(stages(spark, root, **cfg).test_results.select(*BACKTEST_COLUMNS), "test_results")
 
 
 def segment_support(spark: SparkSession, root: str, **cfg) -> DataFrame:
@@ -201,30 +214,30 @@ def contiguous_windows(spark: SparkSession, root: str, **cfg) -> DataFrame:
     )
 
 
-def backtest_timing(spark: SparkSession, root: str) -> DataFrame:
-    s = stages(spark, root)
+def backtest_timing(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    s = stages(spark, root, **cfg)
     return bt.backtest_timing(s.fact, s.segments, s.dims, s.cfg)
 
 
-def global_fallback(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root, global_fallback=True).jobs.select(
+def global_fallback(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    return stages(spark, root, global_fallback=True, **cfg).jobs.select(
         "OpportunityID", "EstimatedWinPct", "EstimatedNetFees", "EstimatedMarginPct", "EstimatedStartDate", "DatasetType"
     )
 
 
-def estimate_sell_date(spark: SparkSession, root: str) -> DataFrame:
-    s = stages(spark, root, estimate_sell_date=True)
+def estimate_sell_date(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    s = stages(spark, root, estimate_sell_date=True, **cfg)
     return scoring.sell_dates(s.matched, s.cfg)
 
 
-def live_jobs_only(spark: SparkSession, root: str) -> DataFrame:
-    return stages(spark, root, live_pipeline=True).jobs.select(
+def live_jobs_only(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    return stages(spark, root, live_pipeline=True, **cfg).jobs.select(
         "OpportunityID", "DatasetType", "EstimatedNetFees", "EstimatedStartDate"
     )
 
 
-def coverage_warnings(spark: SparkSession, root: str) -> DataFrame:
-    s = stages(spark, root)
+def coverage_warnings(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    s = stages(spark, root, **cfg)
     return scoring.coverage_from_matched(s.matched, s.cfg)
 
 
@@ -235,32 +248,32 @@ def _named_fact(s: BuildStages) -> DataFrame:
     return measures.fact_names(s.fact, s.dims)
 
 
-def error_metrics(spark: SparkSession, root: str, filters=None) -> DataFrame:
-    s = stages(spark, root)
+def error_metrics(spark: SparkSession, root: str, filters=None, **cfg) -> DataFrame:
+    s = stages(spark, root, **cfg)
     return measures.error_metrics(s.test_results, _named_fact(s), filters)
 
 
-def win_calibration(spark: SparkSession, root: str, filters=None) -> DataFrame:
-    s = stages(spark, root)
+def win_calibration(spark: SparkSession, root: str, filters=None, **cfg) -> DataFrame:
+    s = stages(spark, root, **cfg)
     return measures.win_calibration(s.test_results, _named_fact(s), filters)
 
 
-def forecast_totals(spark: SparkSession, root: str, filters=None) -> DataFrame:
-    return measures.forecast_totals(stages(spark, root).monthly, filters)
+def forecast_totals(spark: SparkSession, root: str, filters=None, **cfg) -> DataFrame:
+    return measures.forecast_totals(stages(spark, root, **cfg).monthly, filters)
 
 
-def scored_job_value(spark: SparkSession, root: str, filters=None) -> DataFrame:
-    s = stages(spark, root)
+def scored_job_value(spark: SparkSession, root: str, filters=None, **cfg) -> DataFrame:
+    s = stages(spark, root, **cfg)
     return measures.scored_job_value(s.jobs, _named_fact(s), filters)
 
 
-def training_coverage(spark: SparkSession, root: str, filters=None) -> DataFrame:
-    return measures.training_coverage(stages(spark, root, materialize=False).summary, filters)
+def training_coverage(spark: SparkSession, root: str, filters=None, **cfg) -> DataFrame:
+    return measures.training_coverage(stages(spark, root, materialize=False, **cfg).summary, filters)
 
 
-def slice_by(spark: SparkSession, root: str, table: str = "job_results", filters=None) -> DataFrame:
+def slice_by(spark: SparkSession, root: str, table: str = "job_results", filters=None, **cfg) -> DataFrame:
     """Rows per deal of one output kept by dimension slicers (default: Tax jobs)."""
-    s = stages(spark, root)
+    s = stages(spark, root, **cfg)
     filters = {"ServiceLineName": ["Tax"]} if filters is None else filters
     tables = {
         "fact": (s.fact, True),
@@ -273,68 +286,68 @@ def slice_by(spark: SparkSession, root: str, table: str = "job_results", filters
     return reports.slice_rows(df, _named_fact(s), filters, keyed)
 
 
-def report_segments(spark: SparkSession, root: str, filters=None) -> DataFrame:
-    return reports.report_segments(stages(spark, root, materialize=False).summary, filters)
+def report_segments(spark: SparkSession, root: str, filters=None, **cfg) -> DataFrame:
+    return reports.report_segments(stages(spark, root, materialize=False, **cfg).summary, filters)
 
 
-def report_observations(spark: SparkSession, root: str, filters=None) -> DataFrame:
-    return reports.report_observations(stages(spark, root, materialize=False).summary, filters)
+def report_observations(spark: SparkSession, root: str, filters=None, **cfg) -> DataFrame:
+    return reports.report_observations(stages(spark, root, materialize=False, **cfg).summary, filters)
 
 
-def report_predicted_vs_actual(spark: SparkSession, root: str, outcome: str = "NetFees") -> DataFrame:
-    return reports.report_predicted_vs_actual(stages(spark, root).test_results, outcome)
+def report_predicted_vs_actual(spark: SparkSession, root: str, outcome: str = "NetFees", **cfg) -> DataFrame:
+    return reports.report_predicted_vs_actual(stages(spark, root, **cfg).test_results, outcome)
 
 
-def report_errors_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_errors_by_segment(stages(spark, root).test_results)
+def report_errors_by_segment(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    return reports.report_errors_by_segment(stages(spark, root, **cfg).test_results)
 
 
-def report_calibration(spark: SparkSession, root: str, by: str = "ServiceLineName") -> DataFrame:
-    return reports.report_calibration(stages(spark, root).test_results, by)
+def report_calibration(spark: SparkSession, root: str, by: str = "ServiceLineName", **cfg) -> DataFrame:
+    return reports.report_calibration(stages(spark, root, **cfg).test_results, by)
 
 
-def report_jobs(spark: SparkSession, root: str, filters=None) -> DataFrame:
-    s = stages(spark, root)
+def report_jobs(spark: SparkSession, root: str, filters=None, **cfg) -> DataFrame:
+    s = stages(spark, root, **cfg)
     return reports.report_jobs(s.jobs, _named_fact(s), filters)
 
 
-def report_fees_by_service_line(spark: SparkSession, root: str, filters=None) -> DataFrame:
-    s = stages(spark, root)
+def report_fees_by_service_line(spark: SparkSession, root: str, filters=None, **cfg) -> DataFrame:
+    s = stages(spark, root, **cfg)
     return reports.report_fees_by_service_line(s.jobs, _named_fact(s), filters)
 
 
 def report_monthly(
-    spark: SparkSession, root: str, from_month: dt.date | None = None, to_month: dt.date | None = None
+    spark: SparkSession, root: str, from_month: dt.date | None = None, to_month: dt.date | None = None, **cfg
 ) -> DataFrame:
-    return reports.report_monthly(stages(spark, root).monthly, from_month, to_month)
+    return reports.report_monthly(stages(spark, root, **cfg).monthly, from_month, to_month)
 
 
-def report_actuals(spark: SparkSession, root: str, by: str = "ServiceLineName") -> DataFrame:
-    return reports.report_actuals(_named_fact(stages(spark, root, materialize=False)), by)
+def report_actuals(spark: SparkSession, root: str, by: str = "ServiceLineName", **cfg) -> DataFrame:
+    return reports.report_actuals(_named_fact(stages(spark, root, materialize=False, **cfg)), by)
 
 
-def calibration_by_level(spark: SparkSession, root: str) -> DataFrame:
-    return reports.calibration_by_level(stages(spark, root).backtest_rows)
+def calibration_by_level(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    return reports.calibration_by_level(stages(spark, root, **cfg).backtest_rows)
 
 
-def value_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    s = stages(spark, root)
+def value_by_segment(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    s = stages(spark, root, **cfg)
     return reports.value_by_segment(s.jobs, s.summary)
 
 
-def approx_monthly_medians(spark: SparkSession, root: str) -> DataFrame:
-    return monthly.approx_monthly_medians(stages(spark, root).jobs)
+def approx_monthly_medians(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    return monthly.approx_monthly_medians(stages(spark, root, **cfg).jobs)
 
 
-def approx_error_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return analysis.approx_error_quantiles(stages(spark, root).test_results)
+def approx_error_quantiles(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    return analysis.approx_error_quantiles(stages(spark, root, **cfg).test_results)
 
 
 # Integrity and the build log ------------------------------------------------------
 
 
-def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
-    s = stages(spark, root)
+def orphan_keys(spark: SparkSession, root: str, **cfg) -> DataFrame:
+    s = stages(spark, root, **cfg)
     return quality.orphan_keys(s.fact, s.dims, s.jobs, s.segments)
 
 
@@ -348,9 +361,9 @@ def run_history(spark: SparkSession, root: str) -> DataFrame:
     return quality.run_history(src.build_log(spark, root))
 
 
-def table_counts(spark: SparkSession, root: str) -> DataFrame:
+def table_counts(spark: SparkSession, root: str, **cfg) -> DataFrame:
     """Row counts of the six outputs of the default build."""
-    s = stages(spark, root)
+    s = stages(spark, root, **cfg)
     return quality.table_counts(
         {
             "fact": s.fact,
@@ -373,8 +386,8 @@ def rolling_origin_backtest(spark: SparkSession, root: str, min_obs: int = DEFAU
     )
 
 
-def min_obs_sweep(spark: SparkSession, root: str, thresholds=analysis.DEFAULT_THRESHOLDS) -> DataFrame:
-    s = stages(spark, root)
+def min_obs_sweep(spark: SparkSession, root: str, thresholds=analysis.DEFAULT_THRESHOLDS, **cfg) -> DataFrame:
+    s = stages(spark, root, **cfg)
     return analysis.min_obs_sweep(s.fact, s.dims, s.cfg, thresholds)
 
 
@@ -446,9 +459,9 @@ def refresh_report(spark: SparkSession, root: str, **cfg) -> DataFrame:
     return buildplan.refresh_report(spark, build_root)
 
 
-def restart_build(spark: SparkSession, root: str, stop_at: str = "jobs") -> DataFrame:
+def restart_build(spark: SparkSession, root: str, stop_at: str = "jobs", **cfg) -> DataFrame:
     """Stop a build at ``stop_at``, start it again, and return the restarted run's row."""
-    s = stages(spark, root)
+    s = stages(spark, root, **cfg)
     build_root = _build_root(spark, "restart")
     try:
         buildplan.run_build(spark, s.inputs.extracts, s.dims, build_root, s.cfg, s.inputs.batches, stop_at=stop_at)
@@ -458,9 +471,9 @@ def restart_build(spark: SparkSession, root: str, stop_at: str = "jobs") -> Data
     return out.drop("StatusMessage")
 
 
-def publish_run(spark: SparkSession, root: str) -> DataFrame:
+def publish_run(spark: SparkSession, root: str, **cfg) -> DataFrame:
     """Build, publish, and list the published outputs with their run key and row counts."""
-    s = stages(spark, root)
+    s = stages(spark, root, **cfg)
     build_root = _build_root(spark, "publish")
     buildplan.run_build(spark, s.inputs.extracts, s.dims, build_root, s.cfg, s.inputs.batches)
     return buildplan.published_tables(spark, build_root)
