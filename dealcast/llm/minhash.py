@@ -211,13 +211,18 @@ def _promising(members: DataFrame, percent: int) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component``, the smallest id that its links (``a``, ``b``) reach, for every linked id.
 
-    In each round every id moves to its smallest neighbour and links follow, until none
-    is left between different ids; that takes few rounds, also for long chains.
+    In each round every id moves to its first neighbour and links follow, until none is left
+    between different ids. First means smallest in every other round, which settles groups
+    around one id at once, and in the rounds between first in a new random order, which halves
+    chains of any order. So the number of rounds grows with the logarithm of the longest chain.
     """
     labels = None
     edges = staged(links.where("a != b").select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).distinct(), "links")
+    number = 0
     while not edges.isEmpty():
-        moves = staged(edges.groupBy(F.col("a").alias("old")).agg(F.least("old", F.min("b")).alias("new")), "moves")
+        own, other = (F.struct((F.xxhash64(F.lit(number), c) if number % 2 else F.col(c)).alias("place"), F.col(c).alias("id")) for c in "ab")
+        first = edges.groupBy("a").agg(F.least(F.first(own), F.min(other)).alias("first"))
+        moves = staged(first.select(F.col("a").alias("old"), F.col("first.id").alias("new")), "moves")
         if labels is None:
             labels = moves.select(F.col("old").alias("doc_id"), F.col("new").alias("component"))
         else:
@@ -226,7 +231,11 @@ def components(links: DataFrame) -> DataFrame:
         ends = [moves.select(F.col("old").alias(c), F.col("new").alias(f"new_{c}")) for c in "ab"]
         moved = edges.join(ends[0], "a").join(ends[1], "b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
         edges = staged(moved.where("a != b").distinct(), "links")
-    return labels if labels is not None else links.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
+        number += 1
+    if labels is None:
+        return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
+    smallest = labels.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    return labels.join(smallest, "component").select("doc_id", F.col("smallest").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
