@@ -86,6 +86,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same build (a failed attempt's outputs)."""
     fs, p = _fs(spark, path)
