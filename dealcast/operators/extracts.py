@@ -36,14 +36,15 @@ def repeated_ids(extracts: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_extracts(extracts: DataFrame, batches: DataFrame) -> DataFrame:
+def quarantine_extracts(extracts: DataFrame, batches: DataFrame, distinct_extracts: DataFrame | None = None) -> DataFrame:
     """Accept or reject every extract of the calendar.
 
     An extract is rejected when an OpportunityID occurs twice after identical
-    rows count once. Counts come from partial aggregates per extract.
+    rows count once. Counts come from partial aggregates per extract. Where the
+    ``distinct_rows`` are stored already, pass them as ``distinct_extracts``.
     """
     rows = extracts.groupBy("LoadBatch").agg(F.count(F.lit(1)).alias("Rows"))
-    per_id = distinct_rows(extracts).groupBy("LoadBatch", "OpportunityID").agg(F.count(F.lit(1)).alias("n"))
+    per_id = (distinct_rows(extracts) if distinct_extracts is None else distinct_extracts).groupBy("LoadBatch", "OpportunityID").agg(F.count(F.lit(1)).alias("n"))
     distinct = per_id.groupBy("LoadBatch").agg(
         F.sum("n").alias("DistinctRows"),
         F.count_if(F.col("n") > 1).alias("RepeatedIds"),

@@ -4,7 +4,7 @@ Layout under a build root (a shared folder every executor can reach)::
 
     {root}/log/                      append-only run events (Running, then Success or Error)
     {root}/runs/run={K}/{table}/     outputs of run K, each row stamped with RunKey = K
-    {root}/runs/run={K}/checks/      staging checks of run K (violations, quarantine)
+    {root}/runs/run={K}/checks/      staging checks of run K (violations, quarantine, distinct rows)
 
 Each stage is written and read back before the next one uses it, which cuts
 lineage (a lost executor recomputes from the last written stage, not from
@@ -30,6 +30,7 @@ from dealcast.operators import backtest as bt
 from dealcast.operators import extracts as ex
 from dealcast.operators import fact as factops
 from dealcast.operators import monthly as monthlyops
+from dealcast.operators.keys import ROW_KEYS, surrogate_keys
 from dealcast.operators import measures, quality, scoring, tables
 from dealcast.operators import segments as seg
 from dealcast.operators import summary as summaryops
@@ -163,8 +164,12 @@ def read_published(spark: SparkSession, store: BuildStore, table: str) -> DataFr
 
 
 def _write_stage(df: DataFrame, path: str, run_key: int, cluster: tuple[str, ...] = ()) -> DataFrame:
-    """Stamp ``df`` with the run key, write it and return the written table read back."""
+    """Stamp ``df`` with the run key and its rows' own keys, write it and return the written table read back."""
     spark = df.sparkSession
+    table = path.rsplit("/", 1)[1]
+    if table in ROW_KEYS:
+        df.write.mode("errorifexists").parquet(f"{path}_unnumbered")
+        df = surrogate_keys(spark.read.schema(df.schema).parquet(f"{path}_unnumbered"), *ROW_KEYS[table])
     out = df.withColumn("RunKey", F.lit(run_key).cast("bigint"))
     if cluster:
         out = tables.cluster_table(out, cluster)
@@ -231,15 +236,23 @@ def run_build(
         step("validate")
         checks = store.table_path(run_key, "checks")
         ex.column_violations(extracts).write.parquet(f"{checks}/column_violations")
-        calendar = batches if batches is not None else extracts.select("LoadBatch").distinct()
-        ex.quarantine_extracts(extracts, calendar).write.parquet(f"{checks}/quarantine")
-        ex.rejected_rows(extracts).write.parquet(f"{checks}/rejected_rows")
-        accepted = ex.accepted_rows(extracts, cfg.through_batch)
+        # Whole rows are compared once; acceptance, the count and the fact start from the stored result.
+        ex.distinct_rows(extracts).write.parquet(f"{checks}/distinct_rows")
+        distinct = spark.read.parquet(f"{checks}/distinct_rows")
+        calendar = distinct.select("LoadBatch")
+        if batches is not None:
+            calendar = calendar.unionByName(batches.select("LoadBatch"))
+        ex.quarantine_extracts(extracts, calendar.distinct(), distinct).write.parquet(f"{checks}/quarantine")
+        rejected = F.broadcast(spark.read.parquet(f"{checks}/quarantine").where("not Accepted").select("LoadBatch", "Reason"))
+        extracts.join(rejected, "LoadBatch").write.parquet(f"{checks}/rejected_rows")
+        accepted = distinct.join(rejected, "LoadBatch", "left_anti")
+        if cfg.through_batch is not None:
+            accepted = accepted.where(F.col("LoadBatch") <= cfg.through_batch)
         rows_processed = accepted.count()
 
         step("fact")
         fact = _write_stage(
-            factops.build_fact(extracts, dims, cfg.through_batch, cfg.lenient_names),
+            factops.derive_fact(factops.latest_versions(accepted), dims, cfg.lenient_names),
             store.table_path(run_key, "fact"), run_key, tables.CLUSTER_COLUMNS["fact"],
         ).select(*[f.name for f in FACT.fields])
 
@@ -336,7 +349,11 @@ def refresh_report(spark: SparkSession, root: str) -> DataFrame:
 def create_output_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create the empty output tables (with RunKey) under ``{root}/tables`` where missing."""
     schemas = {
-        name: StructType(list(schema.fields) + [StructField("RunKey", LongType())])
+        name: StructType([
+            *(StructField(key, LongType()) for key in ROW_KEYS.get(name, ())[:1]),
+            *schema.fields,
+            StructField("RunKey", LongType()),
+        ])
         for name, schema in OUTPUT_TABLES.items()
     }
     return tables.create_tables(spark, f"{root.rstrip('/')}/tables", schemas)

@@ -22,6 +22,7 @@ from dealcast.operators import dimensions as dimops
 from dealcast.operators import fact as factops
 from dealcast.operators import scoring
 from dealcast.operators import segments as seg
+from dealcast.operators.keys import ROW_KEYS, surrogate_keys
 from dealcast.plans.stages import BuildStages, Inputs
 from dealcast.schemas import FACT_COLUMNS, FLAG_COLUMNS
 from dealcast.plans import build as buildplan
@@ -65,6 +66,11 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 # Loading and the fact ------------------------------------------------------
 
 
+def _stored_with_keys(df: DataFrame, name: str) -> DataFrame:
+    """As ``_stored``, with each row's own key in the stored table only."""
+    return _stored(surrogate_keys(_stored(df, f"{name}_unnumbered"), *ROW_KEYS[name]), name).select(*df.columns)
+
+
 def load_staging(spark: SparkSession, root: str, batch: int = 1) -> DataFrame:
     """One CRM extract, typed as declared, text untouched.
 
@@ -175,15 +181,16 @@ def rank_matches(spark: SparkSession, root: str, **cfg) -> DataFrame:
 
 
 def monthly_forecast(spark: SparkSession, root: str, **cfg) -> DataFrame:
-    return _stored(stages(spark, root, **cfg).monthly, "monthly")
+    return _stored_with_keys(stages(spark, root, **cfg).monthly, "monthly")
 
 
 def training_summary(spark: SparkSession, root: str, **cfg) -> DataFrame:
-    return _stored(stages(spark, root, materialize=False, **cfg).summary.select(*SUMMARY_COLUMNS), "training_summary")
+    summary = stages(spark, root, materialize=False, **cfg).summary
+    return _stored_with_keys(summary.select("SegmentKey", *SUMMARY_COLUMNS), "training_summary").select(*SUMMARY_COLUMNS)
 
 
 def backtest(spark: SparkSession, root: str, **cfg) -> DataFrame:
-    return _stored(stages(spark, root, **cfg).test_results.select(*BACKTEST_COLUMNS), "test_results")
+    return _stored_with_keys(stages(spark, root, **cfg).test_results.select(*BACKTEST_COLUMNS), "test_results")
 
 
 def segment_support(spark: SparkSession, root: str, **cfg) -> DataFrame:
