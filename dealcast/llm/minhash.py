@@ -212,15 +212,16 @@ def components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component``, the smallest id that its links (``a``, ``b``) reach, for every linked id.
 
     In each round every id moves to its first neighbour and links follow, until none is left
-    between different ids. First means smallest in every other round, which settles groups
-    around one id at once, and in the rounds between first in a new random order, which halves
-    chains of any order. So the number of rounds grows with the logarithm of the longest chain.
+    between different ids. First means smallest in the first two rounds and every other one after
+    them, which settles groups around one id at once. In the rounds between it means first in a
+    new random order, which halves chains of any order. So the number of rounds grows with the logarithm of the longest chain.
     """
     labels = None
     edges = staged(links.where("a != b").select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).distinct(), "links")
     number = 0
     while not edges.isEmpty():
-        own, other = (F.struct((F.xxhash64(F.lit(number), c) if number % 2 else F.col(c)).alias("place"), F.col(c).alias("id")) for c in "ab")
+        shuffled = number > 0 and number % 2 == 0
+        own, other = (F.struct((F.xxhash64(F.lit(number), c) if shuffled else F.col(c)).alias("place"), F.col(c).alias("id")) for c in "ab")
         first = edges.groupBy("a").agg(F.least(F.first(own), F.min(other)).alias("first"))
         moves = staged(first.select(F.col("a").alias("old"), F.col("first.id").alias("new")), "moves")
         if labels is None:
