@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealcast import queries as q
 from dealcast.config import HIERARCHY, KEY_COLUMNS, BuildConfig
-from dealcast.operators import drop_orders, lifecycle
+from dealcast.operators import drop_orders, lifecycle, scoring
 from dealcast.plans import build
 from dealcast.plans.stages import BuildStages, Inputs
 from dealcast.schemas import FACT
@@ -150,3 +150,12 @@ def test_the_report_comes_from_the_last_finished_run(spark, sf001, default, tmp_
     assert (tmp_path / "runs" / "run=1").exists() and (tmp_path / "runs" / "run=3").exists()
     assert run().Status == "Success"
     assert [p.name for p in (tmp_path / "runs").iterdir()] == ["run=4"]
+
+
+def test_matches_are_found_once_per_combination_of_status_and_keys(default):
+    outcomes = scoring.model_outcomes(default.cfg)
+    deals = default.candidates.unionByName(default.candidates)
+    matches = scoring.match_levels(deals, default.segments, default.dims, outcomes, default.cfg.min_obs)
+    combinations = deals.select("StatusKey", *KEY_COLUMNS).distinct().count()
+    assert matches.count() == combinations < default.candidates.count()
+    assert scoring.with_matches(deals, matches, default.dims).count() == deals.count()
