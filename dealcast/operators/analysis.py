@@ -2,9 +2,8 @@
 
 Several builds are evaluated in one Spark job by giving every row a scenario
 column (an origin extract, a threshold) and keeping it in every grouping and
-join key. The fact rows are expanded once per scenario they belong to, which
-is a fixed factor (the number of extracts or thresholds), never a cross join
-of data with data.
+join key. The fact rows are expanded once per origin they belong to, which is a
+fixed factor (the number of extracts), never a cross join of data with data.
 """
 
 from __future__ import annotations
@@ -15,13 +14,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealcast.config import BACKTEST_OUTCOMES, DEFAULT_MIN_OBS, BuildConfig
-from dealcast.operators.backtest import backtest_from_matched
+from dealcast.config import BACKTEST_OUTCOMES, DEFAULT_MIN_OBS, KEY_COLUMNS, BuildConfig
+from dealcast.operators.backtest import backtest_from_matched, outcome_errors
 from dealcast.operators.extracts import accepted_rows
 from dealcast.operators.fact import build_fact, derive_fact
 from dealcast.operators.monthly import monthly_forecast
-from dealcast.operators.scoring import eligibility, job_estimates, match_column, matched_candidates
-from dealcast.operators.segments import FIT_SEGMENTS_SQL, WINDOW_BOUND_COLUMNS, fit_segments, training_set
+from dealcast.operators.scoring import (
+    combination,
+    drop_levels,
+    eligibility,
+    finest_matches,
+    job_estimates,
+    match_column,
+    match_levels,
+    matched_candidates,
+    model_outcomes,
+    with_matches,
+)
+from dealcast.operators.segments import FIT_SEGMENTS_SQL, fit_segments, scoring_candidates, training_set
 from dealcast.schemas import FACT_COLUMNS
 
 DEFAULT_THRESHOLDS = (5, 10, 20, 30, 50, 100)
@@ -122,30 +132,34 @@ def min_obs_sweep(
     dims: DataFrame,
     cfg: BuildConfig,
     thresholds: Sequence[int] = DEFAULT_THRESHOLDS,
+    stage_root: str | None = None,
 ) -> DataFrame:
     """Backtest error, mean segment level and coverage for each threshold.
 
-    The model is trained once; candidates and model rows are repeated per
-    threshold (a literal array, exploded) and the threshold joins the keys.
+    The model is trained once. Only the combinations of status and keys, of which the
+    dimension sizes allow few, are matched per threshold; each Test deal meets its
+    combination's matches of all thresholds in one broadcast join. Coverage needs no
+    deal of its own: it adds up how many deals of a combination need each estimate.
     """
-    segments = fit_segments(training_set(fact, cfg.windows), dims)
+    segments = written(fit_segments(training_set(fact, cfg.windows), dims), None if stage_root is None else f"{stage_root.rstrip('/')}/sweep")
     values = F.array(*[F.lit(int(t)) for t in thresholds])
-    w = cfg.windows
-    bounds = (w.training_start, w.training_end, w.test_start, w.test_end)
-    fact_t = fact.withColumns({c: F.lit(v) for c, v in zip(WINDOW_BOUND_COLUMNS, bounds)})
-    fact_t = fact_t.withColumn("MinObs", F.explode(values))
-    segs_t = segments.withColumn("MinObs", F.explode(values))
-    matched = matched_candidates(
-        fact_t, segs_t, dims, cfg, by=("MinObs",), min_obs=F.col("MinObs"), scenario_count=len(thresholds)
-    ).cache()
-    rows = backtest_from_matched(matched, dims, by=("MinObs",))
-    errors = rows.groupBy("MinObs", "OutcomeName").agg(
+    deals = scoring_candidates(fact, cfg.windows)
+    outcomes = model_outcomes(cfg)
+    levels = match_levels(
+        deals.select("StatusKey", *KEY_COLUMNS).distinct().withColumn("MinObs", F.explode(values)),
+        segments.withColumn("MinObs", F.explode(values)),
+        dims, outcomes, F.col("MinObs"), cfg.global_fallback, ("MinObs",), len(thresholds),
+    )
+    matches = drop_levels(finest_matches(levels, outcomes), outcomes)
+    described = matches.withColumn("GranularityLevel", F.col(match_column("NetFees")).getField("level"))
+    test = with_matches(deals.where("DatasetType = 'Test'"), described, dims, scenario_count=len(thresholds))
+    errors = outcome_errors(test, ["MinObs", "GranularityLevel"]).groupBy("MinObs", "OutcomeName").agg(
         F.count(F.lit(1)).cast("bigint").alias("N"),
         F.avg(F.col("AbsoluteError").cast("double")).alias("MAE"),
         F.sqrt(F.avg(F.col("SquaredError").cast("double"))).alias("RMSE"),
         F.avg(F.col("GranularityLevel").cast("double")).alias("MeanLevel"),
     )
-    uncovered = _uncovered(matched, cfg)
+    uncovered = _uncovered(deals, matches, dims, cfg)
     return errors.join(uncovered, ["MinObs", "OutcomeName"], "left").select(
         F.col("MinObs").cast("int").alias("MinObs"),
         "OutcomeName",
@@ -157,15 +171,16 @@ def min_obs_sweep(
     )
 
 
-def _uncovered(matched: DataFrame, cfg: BuildConfig) -> DataFrame:
-    """Per threshold and backtested outcome, eligible rows left without an estimate."""
+def _uncovered(deals: DataFrame, matches: DataFrame, dims: DataFrame, cfg: BuildConfig) -> DataFrame:
+    """Per threshold and backtested outcome, eligible deals left without an estimate."""
     gates = eligibility(cfg)
-    return matched.groupBy("MinObs").agg(
+    needed = deals.groupBy(combination(dims).alias("_combination")).agg(*[F.count_if(gates[o]).alias(f"_need_{o}") for o in BACKTEST_OUTCOMES])
+    return needed.join(matches, "_combination").groupBy("MinObs").agg(
         F.array(
             *[
                 F.struct(
                     F.lit(o).alias("OutcomeName"),
-                    F.count_if(gates[o] & F.col(match_column(o)).isNull()).cast("bigint").alias("Uncovered"),
+                    F.sum(F.when(F.col(match_column(o)).isNull(), F.col(f"_need_{o}"))).alias("Uncovered"),
                 )
                 for o in BACKTEST_OUTCOMES
             ]

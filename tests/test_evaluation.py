@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealcast import queries as q
 from dealcast.config import HIERARCHY, KEY_COLUMNS, BuildConfig
-from dealcast.operators import drop_orders, lifecycle, scoring
+from dealcast.operators import analysis, drop_orders, lifecycle, scoring
 from dealcast.plans import build
 from dealcast.plans.stages import BuildStages, Inputs
 from dealcast.schemas import FACT
@@ -159,3 +159,10 @@ def test_matches_are_found_once_per_combination_of_status_and_keys(default):
     combinations = deals.select("StatusKey", *KEY_COLUMNS).distinct().count()
     assert matches.count() == combinations < default.candidates.count()
     assert scoring.with_matches(deals, matches, default.dims).count() == deals.count()
+
+
+def test_the_sweep_keeps_no_copy_of_the_deals_in_memory(spark, default):
+    default.dims.count()
+    kept = len(spark.sparkContext._jsc.getPersistentRDDs())
+    assert analysis.min_obs_sweep(default.fact, default.dims, default.cfg, (5, 30)).count() == 6
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == kept
