@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from dealcast.config import BACKTEST_OUTCOMES, DEFAULT_MIN_OBS, KEY_COLUMNS, BuildConfig
 from dealcast.operators.backtest import backtest_from_matched, outcome_errors
-from dealcast.operators.extracts import accepted_rows
-from dealcast.operators.fact import build_fact, derive_fact
+from dealcast.operators.extracts import rows_of_accepted
+from dealcast.operators.fact import build_fact, conformed_rows, derive_columns
 from dealcast.operators.monthly import monthly_forecast
 from dealcast.operators.scoring import (
     combination,
@@ -68,7 +68,8 @@ def facts_per_origin(extracts: DataFrame, dims: DataFrame, batches: DataFrame) -
     extract calendar has one row per extract and travels as one broadcast row.
     """
     nxt = F.lead("LoadBatch").over(Window.partitionBy("OpportunityID").orderBy("LoadBatch"))
-    versions = derive_fact(accepted_rows(extracts).withColumn("_next", nxt), dims, keep=("LoadBatch", "_next"))
+    rows = conformed_rows(rows_of_accepted(extracts), dims).dropDuplicates(["OpportunityID", "LoadBatch"])
+    versions = derive_columns(rows.withColumn("_next", nxt), keep=("LoadBatch", "_next"))
     calendar = origin_calendar(batches).agg(F.collect_list(F.struct("*")).alias("_origins"))
 
     def uses(origin: Column) -> Column:
