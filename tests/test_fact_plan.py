@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from dealcast.operators import extracts as ex
-from dealcast.operators.fact import build_fact
+from dealcast.operators.fact import build_fact, fact_snapshots
+from dealcast.operators.tables import cluster_table
 from dealcast.schemas import DIM_MEMBERS, EXTRACTS
 
 DIMENSIONS = ["ServiceLine", "ClientType", "Industry", "NewVsExisting", "LeadSource"]
@@ -28,3 +31,41 @@ def test_the_fact_is_built_without_sorting_rows(spark):
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "HashAggregate" in plan
     assert sorted((r["OpportunityID"], r["SoldDate"]) for r in fact.collect()) == [("a", DAY), ("b", None)]
+
+
+def made_up_dims(spark, first=1):
+    return spark.createDataFrame([(d, k, n, None) for d in DIMENSIONS for k, n in enumerate(["Tax", "Unknown"], first)], DIM_MEMBERS)
+
+
+def test_snapshots_equal_single_builds_and_shuffle_rows_once(spark):
+    rows = [row("a", 1), row("b", 1, lost=DAY), row("a", 2, sold=DAY), row("c", 3), row("a", 3), row("d", 2), row("d", 2, sold=DAY)]
+    extracts, dims = spark.createDataFrame(rows, EXTRACTS), made_up_dims(spark)
+    both = fact_snapshots(extracts, dims, (1, 3))
+    for batch in (1, 3):
+        found = both.where(both.ThroughBatch == batch).drop("ThroughBatch")
+        assert sorted(map(str, found.collect())) == sorted(map(str, build_fact(extracts, dims, batch).collect()))
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    # One shuffle of row hashes by deal, one of conformed rows.
+    assert plan.count("Exchange hashpartitioning(OpportunityID") == 2
+
+
+def test_keys_of_any_size_survive_the_build(spark):
+    extracts = spark.createDataFrame([row("a", 1)], EXTRACTS)
+    for first in (-5, 0, 1, 2**40):
+        kept = build_fact(extracts, made_up_dims(spark, first)).first()
+        assert (kept["ServiceLineKey"], kept["LeadSourceKey"]) == (first, first + 1)
+
+
+def test_a_build_shuffles_each_deal_once_and_sorts_its_files_by_date(spark, tmp_path):
+    rows = spark.range(3000).select(F.col("id"), F.date_add(F.lit(DAY), (F.col("id") * 7 % 1000).cast("int")).alias("ResolutionDate"))
+    laid_out = cluster_table(rows.repartition(3, "id"), ("ResolutionDate",), in_place=True)
+    assert laid_out._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    laid_out.write.parquet(f"{tmp_path}/rows")
+    for part in tmp_path.glob("rows/*.parquet"):
+        dates = [r[0] for r in spark.read.parquet(str(part)).select("ResolutionDate").collect()]
+        assert dates == sorted(dates)
+
+
+def test_small_tables_are_stored_in_few_files(spark, tmp_path):
+    cluster_table(spark.range(50), ("id",)).write.parquet(f"{tmp_path}/rows")
+    assert len(list(tmp_path.glob("rows/*.parquet"))) == 1
