@@ -25,6 +25,22 @@ def test_a_date_in_another_column_makes_another_row(spark):
     assert sorted((r["LoadBatch"], r["Rows"], r["DistinctRows"]) for r in found) == [(1, 2, 2), (2, 2, 1)]
 
 
+def test_extracts_are_decided_with_one_aggregate_per_deal(spark):
+    # Made-up rows: extract 1 has two versions of deal "a" in three rows, extract 2 only repeats an identical row.
+    rows = [row("a", 1), row("a", 1), row("a", 1, sold=DAY), row("b", 1), row("a", 2), row("a", 2), row("b", 2)]
+    extracts = spark.createDataFrame(rows, EXTRACTS)
+    accepted = ex.accepted_batches(extracts)
+    assert [r["LoadBatch"] for r in accepted.collect()] == [2]
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2  # one by deal, one by extract
+
+    calendar = spark.createDataFrame([(1,), (2,), (3,)], "LoadBatch long")
+    rejected_only = ex.quarantine_extracts(extracts.where("LoadBatch = 1"), calendar, ex.extract_counts(extracts))
+    for found in (ex.quarantine_extracts(extracts, calendar), rejected_only):
+        counted = sorted((r["LoadBatch"], r["Accepted"], r["Rows"], r["DistinctRows"], r["RepeatedIds"]) for r in found.collect())
+        assert counted == [(1, False, 4, 3, 1), (2, True, 3, 2, 0), (3, True, 0, 0, 0)]
+
+
 def test_the_fact_is_built_without_sorting_rows(spark):
     dims = spark.createDataFrame([(d, k, n, None) for d in DIMENSIONS for k, n in enumerate(["Tax", "Unknown"], 1)], DIM_MEMBERS)
     fact = build_fact(spark.createDataFrame([row("a", 1), row("a", 2, sold=DAY), row("b", 1)], EXTRACTS), dims)
